@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import active_years_text
@@ -34,9 +34,13 @@ from regulars.operators.orders import enrich_orders
 from regulars.schemas import DEFAULT_YEARS, ID_COLUMNS, KEY, LABEL, MEASURE_COLUMNS
 
 # Kinds of values in the long value-count table: the four measures (for the
-# median), the five ids and the order date (for distinct counts).
-_VALUE_KINDS = MEASURE_COLUMNS + ID_COLUMNS + ["order_date"]
+# median), then the five ids, the order date and its year, year-month and
+# weekday (for distinct counts).
+_MEDIAN_KINDS = MEASURE_COLUMNS
+_DISTINCT_KINDS = ID_COLUMNS + ["order_date", "year", "month", "week_day"]
+_VALUE_KINDS = _MEDIAN_KINDS + _DISTINCT_KINDS
 _KIND_CODE = {name: i for i, name in enumerate(_VALUE_KINDS)}
+_NUNIQUE_NAME = {c: f"{c}_nunique" for c in _DISTINCT_KINDS}
 
 
 def sum_columns(years: Sequence[int] = DEFAULT_YEARS) -> list[str]:
@@ -94,40 +98,60 @@ def additive_aggregates(enriched: DataFrame, years: Sequence[int] = DEFAULT_YEAR
 
 def value_counts_long(clean: DataFrame) -> DataFrame:
     """``(customer_id, kind, value, n)``: how often each non-null value of the
-    measures, ids and order date occurs per customer.
+    measures, ids and calendar parts occurs per customer.
 
-    Values are carried as doubles: ids are exact below 2**53 and dates are
-    day numbers.  The shuffle is keyed on the value as well as the customer.
+    Values are carried as doubles: ids are exact below 2**53, dates are day
+    numbers, months are ``year * 12 + month``, weekdays 1..7.  The shuffle is
+    keyed on the value as well as the customer.
     """
-    entries = []
-    for name in _VALUE_KINDS:
-        v = F.unix_date(F.col(name)) if name == "order_date" else F.col(name)
-        entries.append(F.struct(F.lit(_KIND_CODE[name]).cast("tinyint").alias("kind"), v.cast("double").alias("value")))
-    exploded = clean.select(KEY, F.explode(F.array(*entries)).alias("e")).select(KEY, "e.kind", "e.value")
+    d = F.col("order_date")
+    sources = {
+        **{c: F.col(c) for c in MEASURE_COLUMNS + ID_COLUMNS},
+        "order_date": F.unix_date(d),
+        "year": F.year(d),
+        "month": F.year(d) * 12 + F.month(d),
+        "week_day": F.dayofweek(d),
+    }
+    entries = [
+        F.struct(F.lit(_KIND_CODE[name]).cast("tinyint").alias("kind"), sources[name].cast("double").alias("value"))
+        for name in _VALUE_KINDS
+    ]
+    exploded = clean.select(KEY, F.inline(F.array(*entries)))
     return exploded.where(F.col("value").isNotNull()).groupBy(KEY, "kind", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def median_and_distinct(clean: DataFrame) -> DataFrame:
-    """Exact medians of the four measures and the nine distinct counts."""
-    vc = value_counts_long(clean)
-    kind, value = F.col("kind"), F.col("value")
+    """Exact medians of the four measures and the nine distinct counts.
+
+    The value counts are hash-partitioned on the customer once; a running
+    count over each (customer, kind) in value order locates the middle
+    element(s), and one aggregation per customer reads off the medians
+    (mean of the two middle values for an even count) and counts the
+    distinct values of each kind.  All built-in, code-generated operators.
+    """
+    vc = value_counts_long(clean).repartition(KEY)
+    ordered = Window.partitionBy(KEY, "kind").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(KEY, "kind")
+    with_pos = vc.select(
+        KEY, "kind", "value", "n",
+        F.sum("n").over(ordered).alias("_upto"),
+        F.sum("n").over(whole).alias("_total"),
+    )
+    first = F.col("_upto") - F.col("n")
+    lower_idx = F.floor((F.col("_total") - 1) / 2)
+    upper_idx = F.floor(F.col("_total") / 2)
+    holds_lower = (first <= lower_idx) & (lower_idx < F.col("_upto"))
+    holds_upper = (first <= upper_idx) & (upper_idx < F.col("_upto"))
+    kind = F.col("kind")
     aggs: list[Column] = []
-    for name in MEASURE_COLUMNS:
+    for name in _MEDIAN_KINDS:
         sel = kind == _KIND_CODE[name]
-        aggs.append(F.percentile(F.when(sel, value), F.lit(0.5), F.col("n")).alias(f"{name}_median"))
-    for name in ID_COLUMNS:
-        aggs.append(F.count(F.when(kind == _KIND_CODE[name], 1)).alias(f"{name}_nunique"))
-    is_date = kind == _KIND_CODE["order_date"]
-    day = F.date_from_unix_date(value.cast("int"))
-    # Year, weekday and month are functions of the date, so their distinct
-    # counts come from the customer's distinct dates (a small set).
-    aggs += [
-        F.size(F.collect_set(F.when(is_date, F.year(day)))).cast("bigint").alias("year_nunique"),
-        F.size(F.collect_set(F.when(is_date, F.dayofweek(day)))).cast("bigint").alias("week_day_nunique"),
-        F.size(F.collect_set(F.when(is_date, F.year(day) * 100 + F.month(day)))).cast("bigint").alias("month_nunique"),
-        F.count(F.when(is_date, 1)).alias("order_date_nunique"),
-    ]
-    return vc.groupBy(KEY).agg(*aggs)
+        low = F.max(F.when(sel & holds_lower, F.col("value")))
+        high = F.max(F.when(sel & holds_upper, F.col("value")))
+        aggs.append((low + (high - low) * F.lit(0.5)).alias(f"{name}_median"))
+    for name in _DISTINCT_KINDS:
+        aggs.append(F.count_if(kind == _KIND_CODE[name]).alias(_NUNIQUE_NAME[name]))
+    return with_pos.groupBy(KEY).agg(*aggs)
 
 
 def customer_aggregates(clean: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
@@ -197,8 +221,18 @@ def fill_missing_ranks(df: DataFrame) -> DataFrame:
     return df.fillna(0.0, subset=[f"customer_order_rank_{a}" for a in ("min", "max", "median")])
 
 
-def features_from_summary(summary: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """Derive the 11 customer-level columns from the summary (50 columns)."""
+def features_from_summary(
+    summary: DataFrame, years: Sequence[int] = DEFAULT_YEARS, materialize: bool = True
+) -> DataFrame:
+    """Derive the 11 customer-level columns from the summary (50 columns).
+
+    With ``materialize`` the summary is first checkpointed into the shared
+    work folder (``spark.checkpoint.dir``): the recency bounds and the rows
+    then read one stored, per-customer table instead of re-running the
+    order aggregation, and lineage is cut for long jobs downstream.
+    """
+    if materialize:
+        summary = summary.checkpoint()
     out = add_year_features(add_recency(add_day_flags(fill_missing_ranks(summary))), years)
     return out.select(*feature_columns(years))
 
