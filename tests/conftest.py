@@ -34,11 +34,6 @@ def sf_mid():
     return scale_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def odd_dir():
-    return scale_dir("../odd") if not os.path.isdir(scale_dir("odd")) else scale_dir("odd")
-
-
 @pytest.fixture(scope="session")
 def duck_small(sf_small):
     return duck(sf_small)
