@@ -114,11 +114,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     IQR and bias-corrected sample skewness (G1) and excess kurtosis (G2)."""
     cols = df.columns
     numeric = [c for c in cols if _kind(df, c) == "numeric"]
-    aggs = []
-    for c in cols:
-        aggs.append(F.count_if(_missing(df, c)).alias(f"{c}__missing"))
-        if c not in numeric:
-            aggs.append(F.count_distinct(F.col(c)).alias(f"{c}__distinct"))
+    others = [c for c in cols if c not in numeric]
+    aggs = [F.count_if(_missing(df, c)).alias(f"{c}__missing") for c in cols]
     for c in numeric:
         v = _value(df, c)
         aggs += [
@@ -131,22 +128,21 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.kurtosis(v).alias(f"{c}__g2"),
         ]
     wide = df.agg(*aggs)
-    stats = ["missing", "distinct", "zeros", "min", "max", "n", "sd", "g1", "g2"]
-    for c in cols:
-        for s in stats:
-            if f"{c}__{s}" not in wide.columns:
-                wide = wide.withColumn(f"{c}__{s}", F.lit(None).cast("double"))
-    per_col = unpivot_stats(wide, cols, stats).drop("distinct")
+    stats = ["missing", "zeros", "min", "max", "n", "sd", "g1", "g2"]
+    for c in others:
+        for st in stats[1:]:
+            wide = wide.withColumn(f"{c}__{st}", F.lit(None).cast("double"))
+    per_col = unpivot_stats(wide, cols, stats)
     kinds = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(_kind(df, c)))])
     vc = long_values(df, numeric).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     num_extra = vc.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("num_distinct"),
         F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("q"),
     )
+    # Exact distinct counts of the key and date columns in their own aggregate:
+    # mixed into the wide one they would make Spark expand every input row.
     other_distinct = unpivot_stats(
-        wide.select(*[F.col(f"{c}__distinct") for c in cols if c not in numeric]),
-        [c for c in cols if c not in numeric],
-        ["distinct"],
+        df.agg(*[F.count_distinct(F.col(c)).alias(f"{c}__distinct") for c in others]), others, ["distinct"]
     ).withColumnRenamed("distinct", "text_distinct")
     joined = per_col.join(F.broadcast(num_extra), "column_name", "left").join(
         F.broadcast(other_distinct), "column_name", "left"
