@@ -130,9 +130,14 @@ def median_and_distinct(clean: DataFrame) -> DataFrame:
     distinct values of each kind.  All built-in, code-generated operators.
     """
     vc = value_counts_long(clean).repartition(KEY)
+    kind = F.col("kind")
+    # Only the four measures need values in order; the distinct counts are
+    # rows per kind.  Both branches read the same customer-partitioned
+    # exchange, and their per-customer results join without a shuffle.
+    measures = vc.where(kind < len(_MEDIAN_KINDS))
     ordered = Window.partitionBy(KEY, "kind").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(KEY, "kind")
-    with_pos = vc.select(
+    with_pos = measures.select(
         KEY, "kind", "value", "n",
         F.sum("n").over(ordered).alias("_upto"),
         F.sum("n").over(whole).alias("_total"),
@@ -142,16 +147,16 @@ def median_and_distinct(clean: DataFrame) -> DataFrame:
     upper_idx = F.floor(F.col("_total") / 2)
     holds_lower = (first <= lower_idx) & (lower_idx < F.col("_upto"))
     holds_upper = (first <= upper_idx) & (upper_idx < F.col("_upto"))
-    kind = F.col("kind")
-    aggs: list[Column] = []
+    medians = []
     for name in _MEDIAN_KINDS:
         sel = kind == _KIND_CODE[name]
         low = F.max(F.when(sel & holds_lower, F.col("value")))
         high = F.max(F.when(sel & holds_upper, F.col("value")))
-        aggs.append((low + (high - low) * F.lit(0.5)).alias(f"{name}_median"))
-    for name in _DISTINCT_KINDS:
-        aggs.append(F.count_if(kind == _KIND_CODE[name]).alias(_NUNIQUE_NAME[name]))
-    return with_pos.groupBy(KEY).agg(*aggs)
+        medians.append((low + (high - low) * F.lit(0.5)).alias(f"{name}_median"))
+    distinct = vc.where(kind >= len(_MEDIAN_KINDS)).groupBy(KEY).agg(
+        *[F.count_if(kind == _KIND_CODE[name]).alias(_NUNIQUE_NAME[name]) for name in _DISTINCT_KINDS]
+    )
+    return distinct.join(with_pos.groupBy(KEY).agg(*medians), KEY, "left")
 
 
 def customer_aggregates(clean: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:

@@ -64,7 +64,11 @@ def model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]
     names = [*selection.top_variance_names(feats), "recency_score"]
     assembled = forests.to_vectors(selection.assemble(feats, names))
     split = sampling.stratified_split(feats.select(KEY, LABEL), 0.3, SEED).select(KEY, "split")
-    return assembled.join(split, KEY).checkpoint(), names
+    # A per-customer table is small enough for adaptive execution to fold it
+    # into one partition; spread it over the cluster's cores so that fitting
+    # and scoring run in parallel.
+    table = assembled.join(split, KEY).repartition(spark.sparkContext.defaultParallelism)
+    return table.checkpoint(), names
 
 
 def training_run(spark: SparkSession, folder: str, budget: Budget = Budget()) -> TrainingRun:
