@@ -153,8 +153,10 @@ def median_and_distinct(clean: DataFrame) -> DataFrame:
         low = F.max(F.when(sel & holds_lower, F.col("value")))
         high = F.max(F.when(sel & holds_upper, F.col("value")))
         medians.append((low + (high - low) * F.lit(0.5)).alias(f"{name}_median"))
+    # Counting rows with n > 0 (all of them) keeps ``n`` in this branch, so
+    # both branches share one value-count exchange instead of computing it twice.
     distinct = vc.where(kind >= len(_MEDIAN_KINDS)).groupBy(KEY).agg(
-        *[F.count_if(kind == _KIND_CODE[name]).alias(_NUNIQUE_NAME[name]) for name in _DISTINCT_KINDS]
+        *[F.count_if((kind == _KIND_CODE[name]) & (F.col("n") > 0)).alias(_NUNIQUE_NAME[name]) for name in _DISTINCT_KINDS]
     )
     return distinct.join(with_pos.groupBy(KEY).agg(*medians), KEY, "left")
 
