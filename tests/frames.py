@@ -67,6 +67,8 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None or isinstance(a, str) or isinstance(b, str):
             return a == b
