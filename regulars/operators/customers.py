@@ -3,22 +3,24 @@
 Scale design
 ------------
 One customer (the guest account) can hold a large share of all orders, so
-no step may send one customer's rows to one task:
-
-* Additive statistics (min, max, sums, counts) use one ``groupBy`` whose
-  map-side partial aggregation folds each input split to one row per
-  customer before the shuffle.
-* Medians and distinct counts are not additive.  They are computed from
-  value counts: first ``(customer, column, value) -> n`` (shuffled on the
-  value too, so a hot customer spreads over all tasks), then one row per
-  customer from those counts (``percentile`` with a frequency argument,
-  ``count`` of distinct values).  What reaches a single task for a hot
-  customer is bounded by the number of distinct values of a column, not by
-  its number of rows.
-* Both aggregates come out hash-partitioned on ``customer_id``; the labels
-  are grouped on the same key, so the joins between them add no exchange.
-* The recency bounds are a scalar subquery (one row), never a window over
-  all customers and never a cross join.
+no step may send one customer's rows to one task.  Customers are split by
+size before the non-additive statistics (exact medians, distinct counts):
+
+* An exact, partially-aggregated row count per customer finds the hot
+  ones: at least ``HOT_ROW_FLOOR`` rows and at least 1/``HOT_KEY_LIMIT`` of
+  all rows, so at most ``HOT_KEY_LIMIT`` keys qualify and the key table can
+  be broadcast to split the rows without a shuffle.
+* Ordinary customers get one ``groupBy``: min, max, sums and counts plus
+  ``median`` and ``size(collect_set)``, whose buffers hold one customer's
+  rows (below the threshold).  About one shuffled row per order.
+* Hot customers go through value counts: ``(customer, column, value) -> n``
+  is shuffled on the value too, so a hot customer spreads over every task;
+  a running count in value order (a window over the four measures only)
+  locates the middle values, and the distinct counts are rows per column.
+  What reaches one task is bounded by a column's distinct values.
+* The labels are grouped on the key, and the recency bounds are a scalar
+  subquery over a checkpointed per-customer table, never a window over all
+  customers and never a cross join.
 """
 
 from __future__ import annotations
@@ -85,15 +87,7 @@ def feature_columns(years: Sequence[int] = DEFAULT_YEARS) -> list[str]:
 def additive_aggregates(enriched: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Min and max of the measures, first and last date, the 13 sums and the
     row count, in one partially-aggregated ``groupBy``."""
-    aggs: list[Column] = []
-    for c in MEASURE_COLUMNS:
-        aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
-    aggs += [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
-    for c in sum_columns(years):
-        zero = F.lit(0.0) if c in MEASURE_COLUMNS else F.lit(0).cast("bigint")
-        aggs.append(F.coalesce(F.sum(c), zero).alias(f"{c}_sum"))
-    aggs.append(F.count(F.lit(1)).alias("order_count"))
-    return enriched.groupBy(KEY).agg(*aggs)
+    return enriched.groupBy(KEY).agg(*_additive_exprs(years))
 
 
 def value_counts_long(clean: DataFrame) -> DataFrame:
@@ -161,9 +155,58 @@ def median_and_distinct(clean: DataFrame) -> DataFrame:
     return distinct.join(with_pos.groupBy(KEY).agg(*medians), KEY, "left")
 
 
-def customer_aggregates(clean: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """All 37 per-customer aggregates (summary without the label), one row per
-    customer in the cleaned orders.  NULL medians and ranks are left as is."""
+# A customer is routed to the value-count path when it holds at least this
+# many rows and at least 1/HOT_KEY_LIMIT of all rows; so at most
+# HOT_KEY_LIMIT customers are hot, which bounds the broadcast key table.
+HOT_ROW_FLOOR = 100_000
+HOT_KEY_LIMIT = 1_000
+
+
+def direct_aggregates(enriched: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """All 37 aggregates in one ``groupBy`` over the rows of ordinary
+    customers: exact ``median`` and ``size(collect_set)`` hold at most one
+    customer's rows per group, which the hot-key split keeps bounded."""
+    d = F.col("order_date")
+    holistic = [F.median(c).alias(f"{c}_median") for c in MEASURE_COLUMNS]
+    sets = {
+        **{c: F.col(c) for c in ID_COLUMNS},
+        "year": F.year(d),
+        "week_day": F.dayofweek(d),
+        "month": F.year(d) * 12 + F.month(d),
+        "order_date": d,
+    }
+    holistic += [F.size(F.collect_set(sets[c])).cast("bigint").alias(_NUNIQUE_NAME[c]) for c in _DISTINCT_KINDS]
+    cols = [c for c in summary_columns(years) if c != LABEL]
+    return enriched.groupBy(KEY).agg(*_additive_exprs(years), *holistic).select(*cols)
+
+
+def _additive_exprs(years: Sequence[int]) -> list[Column]:
+    aggs: list[Column] = []
+    for c in MEASURE_COLUMNS:
+        aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
+    aggs += [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
+    for c in sum_columns(years):
+        zero = F.lit(0.0) if c in MEASURE_COLUMNS else F.lit(0).cast("bigint")
+        aggs.append(F.coalesce(F.sum(c), zero).alias(f"{c}_sum"))
+    aggs.append(F.count(F.lit(1)).alias("order_count"))
+    return aggs
+
+
+def hot_customers(clean: DataFrame, floor: int = HOT_ROW_FLOOR, limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """Keys of customers with at least max(floor, rows / limit) rows.
+
+    The count is exact and partially aggregated; the threshold is a scalar
+    subquery, so at most ``limit`` keys qualify.
+    """
+    counts = clean.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    threshold = F.greatest(F.lit(floor).cast("double"), total / F.lit(limit))
+    return counts.where(F.col("_rows") >= threshold).select(KEY)
+
+
+def value_count_aggregates(clean: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """All 37 aggregates through ``(customer, kind, value) -> n`` counts: the
+    path for customers too large for one group (see module notes)."""
     additive = additive_aggregates(enrich_orders(clean, years), years)
     holistic = median_and_distinct(clean)
     joined = additive.join(holistic, KEY, "left")
@@ -172,6 +215,23 @@ def customer_aggregates(clean: DataFrame, years: Sequence[int] = DEFAULT_YEARS)
     return joined.fillna(fill).select(*cols)
 
 
+def customer_aggregates(
+    clean: DataFrame, years: Sequence[int] = DEFAULT_YEARS, hot_floor: int = HOT_ROW_FLOOR, hot_limit: int = HOT_KEY_LIMIT
+) -> DataFrame:
+    """All 37 per-customer aggregates (summary without the label), one row per
+    customer in the cleaned orders.  NULL medians and ranks are left as is.
+
+    Customers are split by size: ordinary ones are aggregated directly (about
+    one shuffled row per order), hot ones through value counts, which spread
+    a hot customer over every task.  The hot-key table is broadcast; its size
+    is bounded by ``hot_limit``.
+    """
+    hot = F.broadcast(hot_customers(clean, hot_floor, hot_limit))
+    ordinary = clean.join(hot, KEY, "left_anti")
+    heavy = clean.join(hot, KEY, "left_semi")
+    return direct_aggregates(enrich_orders(ordinary, years), years).unionByName(value_count_aggregates(heavy, years))
+
+
 def customer_summary(orders: DataFrame, labels: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """One labelled row per customer: the 37 aggregates plus the label.
 
