@@ -111,53 +111,56 @@ def _kind(df: DataFrame, name: str) -> str:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: kind, missing, distinct; for numbers also zeros, range,
-    IQR and bias-corrected sample skewness (G1) and excess kurtosis (G2)."""
+    IQR and bias-corrected sample skewness (G1) and excess kurtosis (G2).
+
+    The raw rows feed only two small aggregates (missing counts; distinct
+    counts of the text and date columns).  Every numeric statistic comes from
+    the ``(column, value) -> n`` counts: range, zeros and quartiles directly,
+    the moments in two weighted passes (mean first, then centred sums).
+    """
     cols = df.columns
     numeric = [c for c in cols if _kind(df, c) == "numeric"]
     others = [c for c in cols if c not in numeric]
-    aggs = [F.count_if(_missing(df, c)).alias(f"{c}__missing") for c in cols]
-    for c in numeric:
-        v = _value(df, c)
-        aggs += [
-            F.count_if(v == 0).alias(f"{c}__zeros"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-            F.count(v).alias(f"{c}__n"),
-            F.stddev_pop(v).alias(f"{c}__sd"),
-            F.skewness(v).alias(f"{c}__g1"),
-            F.kurtosis(v).alias(f"{c}__g2"),
-        ]
-    wide = df.agg(*aggs)
-    stats = ["missing", "zeros", "min", "max", "n", "sd", "g1", "g2"]
-    for c in others:
-        for st in stats[1:]:
-            wide = wide.withColumn(f"{c}__{st}", F.lit(None).cast("double"))
-    per_col = unpivot_stats(wide, cols, stats)
-    kinds = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(_kind(df, c)))])
-    vc = long_values(df, numeric).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    num_extra = vc.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("num_distinct"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("q"),
-    )
-    # Exact distinct counts of the key and date columns in their own aggregate:
-    # mixed into the wide one they would make Spark expand every input row.
+    missing = unpivot_stats(df.agg(*[F.count_if(_missing(df, c)).alias(f"{c}__missing") for c in cols]), cols, ["missing"])
     other_distinct = unpivot_stats(
         df.agg(*[F.count_distinct(F.col(c)).alias(f"{c}__distinct") for c in others]), others, ["distinct"]
     ).withColumnRenamed("distinct", "text_distinct")
-    joined = per_col.join(F.broadcast(num_extra), "column_name", "left").join(
-        F.broadcast(other_distinct), "column_name", "left"
+    vc = long_values(df, numeric).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    v, n = F.col("value"), F.col("n")
+    first = vc.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("num_distinct"),
+        F.sum(n).alias("_n"),
+        (F.sum(v * n) / F.sum(n)).alias("_mean"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.coalesce(F.sum(F.when(v == 0, n)), F.lit(0)).alias("zeros"),
+        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), n).alias("q"),
+    )
+    # One row per numeric column: a bounded broadcast.
+    d = F.col("value") - F.col("_mean")
+    centred = vc.join(F.broadcast(first.select("column_name", "_mean")), "column_name").groupBy("column_name").agg(
+        F.sum(n * d * d).alias("_s2"), F.sum(n * d * d * d).alias("_s3"), F.sum(n * d * d * d * d).alias("_s4")
     )
-    n, g1, g2 = F.col("n").cast("double"), F.col("g1"), F.col("g2")
-    varying = F.col("sd") > 0
-    skew = F.when((n >= 3) & varying, g1 * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when((n >= 4) & varying, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    numeric_stats = first.join(centred, "column_name")
+    joined = (
+        missing.join(F.broadcast(numeric_stats), "column_name", "left")
+        .join(F.broadcast(other_distinct), "column_name", "left")
+    )
+    cnt = F.col("_n").cast("double")
+    m2, m3, m4 = F.col("_s2") / cnt, F.col("_s3") / cnt, F.col("_s4") / cnt
+    varying = F.col("_s2") > 0
+    g1 = m3 / F.pow(m2, 1.5)
+    g2 = m4 / (m2 * m2) - 3.0
+    skew = F.when((cnt >= 3) & varying, g1 * F.sqrt(cnt * (cnt - 1)) / (cnt - 2))
+    kurt = F.when((cnt >= 4) & varying, ((cnt + 1) * g2 + 6) * (cnt - 1) / ((cnt - 2) * (cnt - 3)))
+    kinds = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(_kind(df, c)))])
     is_num = kinds[F.col("column_name")] == "numeric"
     return joined.select(
         "column_name",
         kinds[F.col("column_name")].alias("kind"),
         F.col("missing").cast("bigint").alias("missing"),
         F.coalesce(F.col("num_distinct"), F.col("text_distinct"), F.lit(0)).cast("bigint").alias("distinct"),
-        F.when(is_num, F.col("zeros")).cast("bigint").alias("zeros"),
+        F.when(is_num, F.coalesce(F.col("zeros"), F.lit(0))).cast("bigint").alias("zeros"),
         F.when(is_num, F.col("min")).cast("double").alias("min"),
         F.when(is_num, F.col("max")).cast("double").alias("max"),
         F.when(is_num, F.col("q")[1] - F.col("q")[0]).alias("iqr"),
