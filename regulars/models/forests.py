@@ -1,8 +1,8 @@
 """Random forests on undersampled shards, pooled by soft vote.
 
 * Tuning draws seeded settings from the search space and scores each by
-  k-fold accuracy with MLlib's ``CrossValidator`` (folds come from a fold
-  column, so they are the seeded stratified folds, not random splits).
+  k-fold accuracy over the seeded stratified folds; all (setting, fold) fits
+  are independent Spark jobs run from one pool of concurrent fits.
 * A tree-count sweep fits the chosen setting for several forest sizes and
   keeps the smallest size with the best rounded holdout accuracy.
 * One forest is fitted per shard; pooling adds the members' raw
@@ -20,7 +20,6 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,27 +89,30 @@ def accuracy_evaluator() -> MulticlassClassificationEvaluator:
     return MulticlassClassificationEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="accuracy")
 
 
-def param_map(est: RandomForestClassifier, setting: Setting) -> dict:
-    """The setting as a parameter map of ``est``."""
-    return {
-        est.maxDepth: setting.max_depth if setting.max_depth is not None else UNLIMITED_DEPTH,
-        est.featureSubsetStrategy: str(setting.max_features),
-        est.minInstancesPerNode: setting.min_samples_leaf,
-        est.bootstrap: setting.bootstrap,
-        est.impurity: setting.criterion,
-    }
+def cv_accuracies(data: DataFrame, candidates: list[tuple[Setting, int]], folds: int = 5, seed: int = 42,
+                  parallelism: int = 8) -> list[float]:
+    """Mean k-fold accuracy of each (setting, trees) candidate; ``data``
+    carries a ``fold`` column.  Every (candidate, fold) fit is an independent
+    Spark job, so all of them share one pool of concurrent fits (MLlib's
+    CrossValidator runs the folds one after another)."""
+    def one(task):
+        i, k = task
+        setting, trees = candidates[i]
+        model = classifier(setting, trees, seed).fit(data.where(F.col("fold") != k))
+        return i, accuracy_evaluator().evaluate(model.transform(data.where(F.col("fold") == k)))
+
+    tasks = [(i, k) for i in range(len(candidates)) for k in range(folds)]
+    sums = [0.0] * len(candidates)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for i, acc in pool.map(one, tasks):
+            sums[i] += acc
+    return [x / folds for x in sums]
 
 
 def random_search(train: DataFrame, settings: list[Setting], folds: int = 5, trees: int = SEARCH_TREES,
-                  seed: int = 42, parallelism: int = 4) -> list[float]:
+                  seed: int = 42, parallelism: int = 8) -> list[float]:
     """Mean k-fold accuracy of each setting; ``train`` carries a ``fold`` column."""
-    est = classifier(settings[0], trees, seed)
-    cv = CrossValidator(
-        estimator=est, estimatorParamMaps=[param_map(est, s) for s in settings], evaluator=accuracy_evaluator(),
-        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed,
-    )
-    model: CrossValidatorModel = cv.fit(train)
-    return [float(m) for m in model.avgMetrics]
+    return cv_accuracies(train, [(s, trees) for s in settings], folds, seed, parallelism)
 
 
 def search_table(spark: SparkSession, settings: list[Setting], scores: list[float]) -> DataFrame:
@@ -160,23 +162,20 @@ class ShardResult:
 
 
 def fit_shard(members: DataFrame, test: DataFrame, setting: Setting, trees: int, family: str, shard: int,
-              folds: int = 5, seed: int = 42, parallelism: int = 4) -> ShardResult:
-    """Cross-validate the setting within the shard (stratified folds) and
-    keep the forest refitted on the whole shard; score it on the holdout."""
-    with_folds = stratified_folds(members, folds, seed).persist()
-    est = classifier(setting, trees, seed)
-    cv = CrossValidator(
-        estimator=est, estimatorParamMaps=[{est.numTrees: trees}], evaluator=accuracy_evaluator(),
-        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed,
-    )
-    cvm = cv.fit(with_folds)
+              folds: int = 5, seed: int = 42, parallelism: int = 8) -> ShardResult:
+    """Cross-validate the setting within the shard (stratified folds), fit the
+    forest on the whole shard and score it on the holdout; the five fold fits
+    and the final fit run concurrently."""
+    with_folds = stratified_folds(members, folds, seed).checkpoint()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cv = pool.submit(cv_accuracies, with_folds, [(setting, trees)], folds, seed, parallelism)
+        model = pool.submit(lambda: classifier(setting, trees, seed).fit(with_folds)).result()
+        cv_accuracy = cv.result()[0]
     counts = with_folds.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("p"), F.count_if(F.col(LABEL) == 0).alias("q")
     ).first()
-    model = cvm.bestModel
     auc = hard_auc(model.transform(test))
-    with_folds.unpersist()
-    return ShardResult(family, shard, model, counts["n"], counts["p"], counts["q"], auc, float(cvm.avgMetrics[0]))
+    return ShardResult(family, shard, model, counts["n"], counts["p"], counts["q"], auc, float(cv_accuracy))
 
 
 class PooledForest:

@@ -101,8 +101,8 @@ def training_run(spark: SparkSession, folder: str, budget: Budget = Budget()) ->
         return forests.fit_shard(members, test, run.chosen, run.trees, family, shard, budget.shard_folds, SEED,
                                  budget.parallelism)
 
-    # Shard fits are independent jobs; run a few at a time.
-    with ThreadPoolExecutor(max_workers=max(1, budget.parallelism // 2)) as pool:
+    # Shard fits are independent jobs; run several shards at a time.
+    with ThreadPoolExecutor(max_workers=3) as pool:
         run.shards = list(pool.map(fit, keys))
     _RUNS[key] = run
     return run
