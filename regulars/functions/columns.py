@@ -57,7 +57,7 @@ def month_label(d: Column | str) -> Column:
 def active_years_text(flags: Sequence[tuple[int, Column]]) -> Column:
     """Names of the set year flags, oldest first, joined by ';' ('' if none).
 
-    The names follow the reference's feature naming: ``Is2015binary``.
+    The names are those of the feature table's label column: ``Is2015binary``.
     """
     parts = [F.when(flag == 1, F.lit(f"Is{year}binary")) for year, flag in sorted(flags)]
     return F.concat_ws(";", *parts)

@@ -1,7 +1,7 @@
 """Duplicate and missing-value handling for orders and labels.
 
 The order table has no order id and two genuine orders can be identical, so
-the reference's cleaning rule is blunt: a row value that occurs more than once
+the cleaning rule is blunt: a row value that occurs more than once
 is dropped with every copy.  Spark's ``dropDuplicates`` would keep one copy,
 so the rule is written as a grouped count instead.
 """

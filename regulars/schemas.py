@@ -55,7 +55,7 @@ ID_COLUMNS = ["restaurant_id", "city_id", "payment_id", "platform_id", "transmis
 # Every order column that holds a number (all but the key and the date).
 NUMERIC_ORDER_COLUMNS = [c for c in ORDER_COLUMNS if c not in ("customer_id", "order_date")]
 
-# Years tracked by the year flags; the reference data spans 2015 to 2017.
+# Years tracked by the year flags; the order history spans 2015 to 2017.
 DEFAULT_YEARS = (2015, 2016, 2017)
 # Hour-of-day classes: below 8 is night, 8 to 15 is day, 16 and up is evening.
 NIGHT_ENDS_AT = 8
