@@ -211,7 +211,8 @@ def score_customers(spark: SparkSession, folder: str, forests_path: str | None =
         forests.save_pool(spark, run.shards, forests_path, run.feature_names)
     pool, names = forests.load_pool(spark, forests_path)
     feats = features(spark, folder)
-    table = forests.to_vectors(selection.assemble(feats, names))
+    # Spread the per-customer table over the cores: scoring is map-only.
+    table = forests.to_vectors(selection.assemble(feats, names)).repartition(spark.sparkContext.defaultParallelism)
     scored = pool.transform(table).select(KEY, F.col("prediction").cast("int").alias("prediction"), "probability")
     out = output or run_folder(spark, "scores")
     scored = scored.checkpoint()
