@@ -19,7 +19,7 @@ from regulars.models import forests
 from regulars.operators import metrics, sampling, selection
 from regulars.plans.customer_jobs import features
 from regulars.schemas import KEY, LABEL
-from regulars.session import checkpoint_dir, run_folder
+from regulars.session import run_folder, shared_root
 from regulars.sources.sinks import write_csv
 
 SEED = 42
@@ -141,7 +141,8 @@ def shard_cv_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_table_path(spark: SparkSession) -> str:
-    return f"{checkpoint_dir(spark)}/regulars/shard_metrics"
+    """The stored shard-metrics table, shared by every training run."""
+    return f"{shared_root(spark)}/regulars/shard_metrics"
 
 
 def shard_metrics(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

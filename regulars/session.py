@@ -60,6 +60,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured ``spark.checkpoint.dir`` itself, for tables that must
+    outlive one application (Spark adds a per-application folder below it
+    for checkpoints)."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else checkpoint_dir(spark)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{checkpoint_dir(spark)}/regulars/{job}/{uuid.uuid4().hex}"
