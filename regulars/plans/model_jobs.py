@@ -108,34 +108,34 @@ def training_run(spark: SparkSession, folder: str, budget: Budget = Budget()) ->
     return run
 
 
-def random_search(spark: SparkSession, folder: str) -> DataFrame:
+def random_search(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
     """Twenty seeded settings scored by five-fold accuracy on the training customers."""
-    run = training_run(spark, folder)
+    run = training_run(spark, folder, budget)
     return forests.search_table(spark, run.settings, run.scores).select(
         "candidate", "max_depth", "max_features", "min_samples_leaf", "bootstrap", "criterion",
         "mean_test_score", "rank_test_score", "chosen",
     )
 
 
-def tree_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def tree_count_sweep(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
     """Holdout accuracy of the chosen setting for 25 to 300 trees."""
-    run = training_run(spark, folder)
+    run = training_run(spark, folder, budget)
     rows = [(n, a, round(a, 4), n == run.trees) for n, a in run.sweep]
     return spark.createDataFrame(rows, "n_trees int, accuracy double, rounded_accuracy double, chosen boolean")
 
 
-def train_shard_forests(spark: SparkSession, folder: str) -> DataFrame:
+def train_shard_forests(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
     """One tuned forest per shard of both families, with its holdout AUC."""
-    run = training_run(spark, folder)
+    run = training_run(spark, folder, budget)
     rows = [(r.family, r.shard, r.train_rows, r.positives, r.negatives, r.holdout_auc) for r in run.shards]
     return spark.createDataFrame(
         rows, "family string, shard int, train_rows bigint, positives bigint, negatives bigint, holdout_auc double"
     )
 
 
-def shard_cv_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def shard_cv_accuracy(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
     """Five-fold cross-validated accuracy within each shard."""
-    run = training_run(spark, folder)
+    run = training_run(spark, folder, budget)
     rows = [(r.family, r.shard, 5, r.cv_accuracy) for r in run.shards]
     return spark.createDataFrame(rows, "family string, shard int, folds int, cv_accuracy double")
 
@@ -145,10 +145,10 @@ def metrics_table_path(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/regulars/shard_metrics"
 
 
-def shard_metrics(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+def shard_metrics(spark: SparkSession, folder: str, table: str | None = None, budget: Budget = Budget()) -> DataFrame:
     """Append this run's per-shard AUC and CV accuracy to the stored metrics
     table under a new run id; earlier runs' rows are left unchanged."""
-    run = training_run(spark, folder)
+    run = training_run(spark, folder, budget)
     table = table or metrics_table_path(spark)
     run_id = uuid.uuid4().hex
     rows = [(run_id, r.family, r.shard, r.holdout_auc, r.cv_accuracy) for r in run.shards]
@@ -157,17 +157,17 @@ def shard_metrics(spark: SparkSession, folder: str, table: str | None = None) ->
     return spark.read.parquet(table).where(F.col("run_id") == run_id)
 
 
-def pool_forests(spark: SparkSession, folder: str) -> DataFrame:
+def pool_forests(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
     """Every customer scored by the pool of all shard forests (soft vote)."""
-    run = training_run(spark, folder)
+    run = training_run(spark, folder, budget)
     scored = run.pool.transform(run.data)
     return scored.select(KEY, "split", LABEL, F.col("prediction").cast("int"), "probability")
 
 
-def save_load_forests(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def save_load_forests(spark: SparkSession, folder: str, path: str | None = None, budget: Budget = Budget()) -> DataFrame:
     """Store the shard forests with their schema, reload them, and report
     per forest whether the reloaded copy predicts exactly as the original."""
-    run = training_run(spark, folder)
+    run = training_run(spark, folder, budget)
     path = path or run_folder(spark, "forests")
     forests.save_pool(spark, run.shards, path, run.feature_names)
     pool, stored = forests.load_pool(spark, path, run.feature_names)
@@ -182,14 +182,14 @@ def save_load_forests(spark: SparkSession, folder: str, path: str | None = None)
     )
 
 
-def retention_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def retention_model(spark: SparkSession, folder: str, output: str | None = None, budget: Budget = Budget()) -> DataFrame:
     """The whole training job: features, split, tuning, shard forests,
     pooled scores for every customer, stored forests, appended shard
     metrics, a predictions CSV and the confusion matrix."""
-    run = training_run(spark, folder)
+    run = training_run(spark, folder, budget)
     out = output or run_folder(spark, "retention_model")
     forests.save_pool(spark, run.shards, f"{out}/forests", run.feature_names)
-    shard_metrics(spark, folder)
+    shard_metrics(spark, folder, budget=budget)
     scored = run.pool.transform(run.data).select(
         KEY, "split", LABEL, F.col("prediction").cast("int").alias("prediction"), "probability"
     )
@@ -199,7 +199,8 @@ def retention_model(spark: SparkSession, folder: str, output: str | None = None)
     return scored
 
 
-def score_customers(spark: SparkSession, folder: str, forests_path: str | None = None, output: str | None = None) -> DataFrame:
+def score_customers(spark: SparkSession, folder: str, forests_path: str | None = None, output: str | None = None,
+                    budget: Budget = Budget()) -> DataFrame:
     """Score every customer with stored shard forests (soft vote) and write
     one predicted label per customer as CSV.
 
@@ -207,7 +208,7 @@ def score_customers(spark: SparkSession, folder: str, forests_path: str | None =
     first and then reloaded, so scoring always goes through the stored form.
     """
     if forests_path is None:
-        run = training_run(spark, folder)
+        run = training_run(spark, folder, budget)
         forests_path = run_folder(spark, "forests")
         forests.save_pool(spark, run.shards, forests_path, run.feature_names)
     pool, names = forests.load_pool(spark, forests_path)
