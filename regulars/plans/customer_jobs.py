@@ -111,13 +111,19 @@ SELECT * FROM order_history WHERE customer_id = (
 def labelled_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned order with its customer's label.
 
-    The order side keeps every row, so it cannot be pre-aggregated; adaptive
-    execution splits the partition of a customer with a huge share of orders
-    (skew-join handling) and replicates the matching label rows.
+    The order side keeps every row, so it cannot be pre-aggregated.  Hot
+    customers (at most ``customers.HOT_KEY_LIMIT`` keys) are split off: their
+    orders meet a broadcast of their few label rows without a shuffle, and
+    only ordinary customers' orders go through the shuffled join.
     """
     orders = cleaning.drop_all_duplicates(read_orders(spark, folder))
     labels = cleaning.distinct_labels(read_labels(spark, folder))
-    return orders.join(labels, KEY, "inner").select(*ORDER_COLUMNS, LABEL)
+    hot = F.broadcast(customers.hot_customers(orders))
+    # At most two label rows per hot key: a bounded broadcast.
+    hot_labels = F.broadcast(labels.join(hot, KEY, "left_semi"))
+    heavy = orders.join(hot, KEY, "left_semi").join(hot_labels, KEY, "inner")
+    ordinary = orders.join(hot, KEY, "left_anti").join(labels, KEY, "inner")
+    return heavy.unionByName(ordinary).select(*ORDER_COLUMNS, LABEL)
 
 
 LABELLED_ORDERS_SQL = f"""
