@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpointed tables are deleted once nothing references them, so a
+    # long-lived session does not keep every intermediate table.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
