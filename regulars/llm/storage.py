@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from regulars.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared work folder and read it back.
+
+    This cuts the lineage, so a lost executor costs a re-read and not a
+    recomputation, and gives later joins the table's true size.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
