@@ -7,7 +7,7 @@ from regulars.llm import fingerprints, quality
 
 def test_measures_by_hand():
     text = "one two  #three\nsame line\n\nsame line\n \u00a0x <b>"
-    assert quality.measures(text) == (9, 36 - 8 + text.count("\u00a0") - 1, 3, 1, 0)
+    assert quality.measures(text) == (9, 33, 3, 1, 0)  # a no-break space is part of a word
     assert quality.measures(None) == (0, 0, 0, 0, 0)
 
 
