@@ -3,8 +3,8 @@
 * Tuning draws seeded settings from the search space and scores each by
   k-fold accuracy over the seeded stratified folds; all (setting, fold) fits
   are independent Spark jobs run from one pool of concurrent fits.
-* A tree-count sweep fits the chosen setting for several forest sizes and
-  keeps the smallest size with the best rounded holdout accuracy.
+* A tree-count sweep pools small forests of the chosen setting and keeps the
+  smallest size with the best rounded holdout accuracy.
 * One forest is fitted per shard; pooling adds the members' raw
   predictions (each the sum of its trees' class probabilities), which is
   exactly an equal-weight average over every tree of every member.
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.operators.metrics import hard_roc_auc, rank_candidates
-from regulars.operators.sampling import stratified_folds
 from regulars.schemas import KEY, LABEL
 
 # MLlib's deepest tree; stands for "unlimited" depth.
@@ -90,31 +89,30 @@ def accuracy_evaluator() -> MulticlassClassificationEvaluator:
 
 
 def cv_accuracies(data: DataFrame, candidates: list[tuple[Setting, int]], folds: int = 5, seed: int = 42,
-                  parallelism: int = 8) -> list[float]:
+                  parallelism: int = 8, limit: int = 2_000) -> list[float]:
     """Mean k-fold accuracy of each (setting, trees) candidate; ``data``
     carries a ``fold`` column.  Every (candidate, fold) fit is an independent
     Spark job, so all of them share one pool of concurrent fits (MLlib's
-    CrossValidator runs the folds one after another)."""
+    CrossValidator runs the folds one after another).  Forests are fitted on at
+    most ``limit`` customers and scored on the whole fold."""
+    fitted = [fit_rows(data.where(F.col("fold") != k), limit, seed).persist() for k in range(folds)]
+    scored = [data.where(F.col("fold") == k) for k in range(folds)]
+
     def one(task):
         i, k = task
         setting, trees = candidates[i]
-        model = classifier(setting, trees, seed).fit(data.where(F.col("fold") != k))
-        return i, accuracy_evaluator().evaluate(model.transform(data.where(F.col("fold") == k)))
+        return i, accuracy_evaluator().evaluate(classifier(setting, trees, seed).fit(fitted[k]).transform(scored[k]))
 
     tasks = [(i, k) for i in range(len(candidates)) for k in range(folds)]
     sums = [0.0] * len(candidates)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for i, acc in pool.map(one, tasks):
             sums[i] += acc
+    for rows in fitted:
+        rows.unpersist()
     return [x / folds for x in sums]
 
 
-def random_search(train: DataFrame, settings: list[Setting], folds: int = 5, trees: int = SEARCH_TREES,
-                  seed: int = 42, parallelism: int = 8) -> list[float]:
-    """Mean k-fold accuracy of each setting; ``train`` carries a ``fold`` column."""
-    return cv_accuracies(train, [(s, trees) for s in settings], folds, seed, parallelism)
-
-
 def search_table(spark: SparkSession, settings: list[Setting], scores: list[float]) -> DataFrame:
     """Candidates with settings, mean score, competition rank and the winner."""
     rows = [(i + 1, *asdict(s).values(), float(sc)) for i, (s, sc) in enumerate(zip(settings, scores))]
@@ -129,19 +127,25 @@ def search_table(spark: SparkSession, settings: list[Setting], scores: list[floa
     )
 
 
-def holdout_accuracy(model, test: DataFrame) -> float:
-    return accuracy_evaluator().evaluate(model.transform(test))
-
-
 def tree_count_sweep(train: DataFrame, test: DataFrame, setting: Setting, counts=TREE_COUNTS, seed: int = 42,
-                     parallelism: int = 4) -> list[float]:
-    """Holdout accuracy of the setting for each forest size; the fits are
-    independent Spark jobs and run concurrently."""
-    def one(n: int) -> float:
-        return holdout_accuracy(classifier(setting, n, seed).fit(train), test)
-
+                     parallelism: int = 8) -> list[float]:
+    """Holdout accuracy of the setting for each forest size.
+
+    ``counts`` are multiples of the first.  That many trees are fitted at a time,
+    each time with another seed, and a forest of ``n`` trees is the pool of the
+    first ones.  So all sizes together cost as many trees as the largest.
+    """
+    step = counts[0]
+    if list(counts) != list(range(step, step * len(counts) + 1, step)):
+        raise ValueError("tree counts must be the multiples of the first, without gaps")
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(one, counts))
+        members = list(pool.map(lambda k: classifier(setting, step, seed + k).fit(train), range(len(counts))))
+    votes = PooledForest(members).votes(test)
+    right = [
+        F.avg(((F.aggregate(F.slice("votes", 1, k), F.lit(0.0), lambda a, v: a + v) > k * step / 2).cast("int") == F.col(LABEL)).cast("double"))
+        for k in range(1, len(counts) + 1)
+    ]
+    return list(votes.agg(*right).first())
 
 
 def hard_auc(predictions: DataFrame) -> float:
@@ -151,6 +155,8 @@ def hard_auc(predictions: DataFrame) -> float:
 
 @dataclass
 class ShardResult:
+    """A shard's forest.  Counts are those of the whole shard."""
+
     family: str
     shard: int
     model: RandomForestClassificationModel
@@ -158,24 +164,13 @@ class ShardResult:
     positives: int
     negatives: int
     holdout_auc: float
-    cv_accuracy: float
-
-
-def fit_shard(members: DataFrame, test: DataFrame, setting: Setting, trees: int, family: str, shard: int,
-              folds: int = 5, seed: int = 42, parallelism: int = 8) -> ShardResult:
-    """Cross-validate the setting within the shard (stratified folds), fit the
-    forest on the whole shard and score it on the holdout; the five fold fits
-    and the final fit run concurrently."""
-    with_folds = stratified_folds(members, folds, seed).checkpoint()
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        cv = pool.submit(cv_accuracies, with_folds, [(setting, trees)], folds, seed, parallelism)
-        model = pool.submit(lambda: classifier(setting, trees, seed).fit(with_folds)).result()
-        cv_accuracy = cv.result()[0]
-    counts = with_folds.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("p"), F.count_if(F.col(LABEL) == 0).alias("q")
-    ).first()
-    auc = hard_auc(model.transform(test))
-    return ShardResult(family, shard, model, counts["n"], counts["p"], counts["q"], auc, float(cv_accuracy))
+
+
+def fit_rows(data: DataFrame, limit: int, seed: int = 42) -> DataFrame:
+    """At most ``limit`` customers in seeded random order, the same ones whatever
+    the partitioning.  Forests grow one level of nodes per job, so a table of this
+    size is fitted fastest in one partition."""
+    return data.orderBy(F.xxhash64(F.lit(seed), KEY), KEY).limit(limit).coalesce(1)
 
 
 class PooledForest:
@@ -191,9 +186,8 @@ class PooledForest:
     def total_trees(self) -> int:
         return sum(m.getNumTrees for m in self.members)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``probability`` (pooled class-1 share) and ``prediction``
-        (1 when it exceeds 0.5; a tie gives 0)."""
+    def votes(self, df: DataFrame) -> DataFrame:
+        """Add ``votes``: each member's summed class-1 shares of its trees."""
         out = df
         raw_cols = []
         for i, m in enumerate(self.members):
@@ -202,13 +196,14 @@ class PooledForest:
             m.setRawPredictionCol(col).setProbabilityCol(f"_prob_{i}").setPredictionCol(f"_pred_{i}")
             out = m.transform(out).drop(f"_prob_{i}", f"_pred_{i}")
             raw_cols.append(vector_to_array(F.col(col))[1])
-        votes = raw_cols[0]
-        for c in raw_cols[1:]:
-            votes = votes + c
-        prob = votes / F.lit(float(self.total_trees))
-        return out.withColumn("probability", prob).withColumn("prediction", (F.col("probability") > 0.5).cast("int")).drop(
-            *[f"_raw_{i}" for i in range(len(self.members))]
-        )
+        return out.withColumn("votes", F.array(*raw_cols)).drop(*[f"_raw_{i}" for i in range(len(self.members))])
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``probability`` (pooled class-1 share) and ``prediction``
+        (1 when it exceeds 0.5; a tie gives 0)."""
+        total = F.aggregate("votes", F.lit(0.0), lambda a, v: a + v)
+        scored = self.votes(df).withColumn("probability", total / float(self.total_trees)).drop("votes")
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def save_pool(spark: SparkSession, results: list[ShardResult], path: str, feature_names: list[str]) -> None:

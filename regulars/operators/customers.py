@@ -7,9 +7,8 @@ no step may send one customer's rows to one task.  Customers are split by
 size before the non-additive statistics (exact medians, distinct counts):
 
 * An exact, partially-aggregated row count per customer finds the hot
-  ones: at least ``HOT_ROW_FLOOR`` rows and at least 1/``HOT_KEY_LIMIT`` of
-  all rows, so at most ``HOT_KEY_LIMIT`` keys qualify and the key table can
-  be broadcast to split the rows without a shuffle.
+  ones, those with more than ``HOT_ROWS`` orders.  The bound does not grow
+  with the table, and the list of hot customers may have any length.
 * Ordinary customers get one ``groupBy``: min, max, sums and counts plus
   ``median`` and ``size(collect_set)``, whose buffers hold one customer's
   rows (below the threshold).  About one shuffled row per order.
@@ -19,7 +18,7 @@ size before the non-additive statistics (exact medians, distinct counts):
   locates the middle values, and the distinct counts are rows per column.
   What reaches one task is bounded by a column's distinct values.
 * The labels are grouped on the key, and the recency bounds are a scalar
-  subquery over a checkpointed per-customer table, never a window over all
+  subquery over each customer's last order date, never a window over all
   customers and never a cross join.
 """
 
@@ -34,6 +33,7 @@ from regulars.functions.columns import active_years_text
 from regulars.operators.cleaning import clean_orders, distinct_labels
 from regulars.operators.orders import enrich_orders
 from regulars.schemas import DEFAULT_YEARS, ID_COLUMNS, KEY, LABEL, MEASURE_COLUMNS
+from regulars.session import stored
 
 # Kinds of values in the long value-count table: the four measures (for the
 # median), then the five ids, the order date and its year, year-month and
@@ -155,11 +155,8 @@ def median_and_distinct(clean: DataFrame) -> DataFrame:
     return distinct.join(with_pos.groupBy(KEY).agg(*medians), KEY, "left")
 
 
-# A customer is routed to the value-count path when it holds at least this
-# many rows and at least 1/HOT_KEY_LIMIT of all rows; so at most
-# HOT_KEY_LIMIT customers are hot, which bounds the broadcast key table.
-HOT_ROW_FLOOR = 100_000
-HOT_KEY_LIMIT = 1_000
+# Customers with more orders than this are hot: too large for one task.
+HOT_ROWS = 100_000
 
 
 def direct_aggregates(enriched: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
@@ -192,16 +189,12 @@ def _additive_exprs(years: Sequence[int]) -> list[Column]:
     return aggs
 
 
-def hot_customers(clean: DataFrame, floor: int = HOT_ROW_FLOOR, limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """Keys of customers with at least max(floor, rows / limit) rows.
-
-    The count is exact and partially aggregated; the threshold is a scalar
-    subquery, so at most ``limit`` keys qualify.
-    """
-    counts = clean.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    threshold = F.greatest(F.lit(floor).cast("double"), total / F.lit(limit))
-    return counts.where(F.col("_rows") >= threshold).select(KEY)
+def hot_customers(orders: DataFrame, rows: int | None = None) -> DataFrame:
+    """Keys of customers with more than ``rows`` orders (``HOT_ROWS`` if not
+    given), stored so that joins know how few or many they are.  Raw orders do:
+    only the key is read, and repeated rows can only add a customer."""
+    counts = orders.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    return stored(counts.where(F.col("_rows") > (HOT_ROWS if rows is None else rows)).select(KEY), "hot_customers")
 
 
 def value_count_aggregates(clean: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
@@ -215,18 +208,14 @@ def value_count_aggregates(clean: DataFrame, years: Sequence[int] = DEFAULT_YEAR
     return joined.fillna(fill).select(*cols)
 
 
-def customer_aggregates(
-    clean: DataFrame, years: Sequence[int] = DEFAULT_YEARS, hot_floor: int = HOT_ROW_FLOOR, hot_limit: int = HOT_KEY_LIMIT
-) -> DataFrame:
+def customer_aggregates(clean: DataFrame, hot: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """All 37 per-customer aggregates (summary without the label), one row per
     customer in the cleaned orders.  NULL medians and ranks are left as is.
 
     Customers are split by size: ordinary ones are aggregated directly (about
-    one shuffled row per order), hot ones through value counts, which spread
-    a hot customer over every task.  The hot-key table is broadcast; its size
-    is bounded by ``hot_limit``.
+    one shuffled row per order), those in ``hot`` (see ``hot_customers``)
+    through value counts, which spread a customer over every task.
     """
-    hot = F.broadcast(hot_customers(clean, hot_floor, hot_limit))
     ordinary = clean.join(hot, KEY, "left_anti")
     heavy = clean.join(hot, KEY, "left_semi")
     return direct_aggregates(enrich_orders(ordinary, years), years).unionByName(value_count_aggregates(heavy, years))
@@ -238,7 +227,7 @@ def customer_summary(orders: DataFrame, labels: DataFrame, years: Sequence[int]
     Repeated order rows are dropped with every copy; identical label rows
     count once; customers missing on either side are dropped.
     """
-    aggs = customer_aggregates(clean_orders(orders), years)
+    aggs = customer_aggregates(clean_orders(orders), hot_customers(orders), years)
     return aggs.join(distinct_labels(labels), KEY, "inner").select(*summary_columns(years))
 
 
@@ -255,13 +244,14 @@ def add_day_flags(df: DataFrame) -> DataFrame:
     )
 
 
-def add_recency(df: DataFrame) -> DataFrame:
+def add_recency(df: DataFrame, last_orders: DataFrame) -> DataFrame:
     """``recency_score = 1 - (hi - last) / (hi - lo)`` in whole days.
 
-    ``lo`` and ``hi`` are the extremes of ``last_order_date`` over ``df``
-    itself, taken as one scalar subquery.  Equal bounds give NULL.
+    ``lo`` and ``hi`` are the extremes of ``last_order_date`` over
+    ``last_orders``, taken as one scalar subquery, which Spark leaves out of jobs
+    that do not use the score.  Equal bounds give NULL.
     """
-    bounds = df.agg(
+    bounds = last_orders.agg(
         F.struct(F.min("last_order_date").alias("lo"), F.max("last_order_date").alias("hi")).alias("b")
     ).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
@@ -289,21 +279,23 @@ def fill_missing_ranks(df: DataFrame) -> DataFrame:
 
 
 def features_from_summary(
-    summary: DataFrame, years: Sequence[int] = DEFAULT_YEARS, materialize: bool = True
+    summary: DataFrame, years: Sequence[int] = DEFAULT_YEARS, last_orders: DataFrame | None = None
 ) -> DataFrame:
     """Derive the 11 customer-level columns from the summary (50 columns).
 
-    With ``materialize`` the summary is first checkpointed into the shared
-    work folder (``spark.checkpoint.dir``): the recency bounds and the rows
-    then read one stored, per-customer table instead of re-running the
-    order aggregation, and lineage is cut for long jobs downstream.
+    ``last_orders`` has the ``last_order_date`` of every summarised customer, for
+    the bounds of the recency score; the summary itself will do if it is stored.
     """
-    if materialize:
-        summary = summary.checkpoint()
-    out = add_year_features(add_recency(add_day_flags(fill_missing_ranks(summary))), years)
+    flagged = add_day_flags(fill_missing_ranks(summary))
+    out = add_year_features(add_recency(flagged, summary if last_orders is None else last_orders), years)
     return out.select(*feature_columns(years))
 
 
 def customer_features(orders: DataFrame, labels: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """Orders and labels to the 50-column customer feature table."""
-    return features_from_summary(customer_summary(orders, labels, years), years)
+    """Orders and labels to the 50-column customer feature table.
+
+    Nothing is stored on the way, so a job that selects a few columns computes
+    only what they need."""
+    known = distinct_labels(labels).select(KEY).distinct()
+    last_orders = clean_orders(orders).groupBy(KEY).agg(F.max("order_date").alias("last_order_date")).join(known, KEY, "left_semi")
+    return features_from_summary(customer_summary(orders, labels, years), years, last_orders)

@@ -122,9 +122,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
     numeric = [c for c in cols if _kind(df, c) == "numeric"]
     others = [c for c in cols if c not in numeric]
     missing = unpivot_stats(df.agg(*[F.count_if(_missing(df, c)).alias(f"{c}__missing") for c in cols]), cols, ["missing"])
-    other_distinct = unpivot_stats(
-        df.agg(*[F.count_distinct(F.col(c)).alias(f"{c}__distinct") for c in others]), others, ["distinct"]
-    ).withColumnRenamed("distinct", "text_distinct")
+    if others:
+        counts = df.agg(*[F.count_distinct(F.col(c)).alias(f"{c}__distinct") for c in others])
+        other_distinct = unpivot_stats(counts, others, ["distinct"]).withColumnRenamed("distinct", "text_distinct")
+    else:
+        other_distinct = df.sparkSession.createDataFrame([], "column_name string, text_distinct bigint")
     vc = long_values(df, numeric).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v, n = F.col("value"), F.col("n")
     first = vc.groupBy("column_name").agg(
@@ -148,7 +150,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
     cnt = F.col("_n").cast("double")
     m2, m3, m4 = F.col("_s2") / cnt, F.col("_s3") / cnt, F.col("_s4") / cnt
-    varying = F.col("_s2") > 0
+    # A constant column can have a sum of squares just above zero, by rounding.
+    varying = F.col("min") < F.col("max")
     g1 = m3 / F.pow(m2, 1.5)
     g2 = m4 / (m2 * m2) - 3.0
     skew = F.when((cnt >= 3) & varying, g1 * F.sqrt(cnt * (cnt - 1)) / (cnt - 2))
@@ -296,17 +299,18 @@ def _weighted_pearson(df: DataFrame, x: str, y: str, key: str = "pair") -> DataF
         F.sum("n").alias("_s"),
         (F.sum(F.col(x) * F.col("n")) / F.sum("n")).alias("_mx"),
         (F.sum(F.col(y) * F.col("n")) / F.sum("n")).alias("_my"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varying"),
     )
     # One row per pair of columns: bounded, broadcast.
     c = df.join(F.broadcast(means), key)
     dx, dy = F.col(x) - F.col("_mx"), F.col(y) - F.col("_my")
-    sums = c.groupBy(key, "_s").agg(
+    sums = c.groupBy(key, "_s", "_varying").agg(
         F.sum(F.col("n") * dx * dy).alias("_sxy"),
         F.sum(F.col("n") * dx * dx).alias("_sxx"),
         F.sum(F.col("n") * dy * dy).alias("_syy"),
     )
     r = F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))
-    ok = (F.col("_s") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
+    ok = (F.col("_s") >= 2) & F.col("_varying")
     return sums.select(key, F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r"))
 
 

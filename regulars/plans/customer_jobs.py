@@ -31,6 +31,10 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_orders(read_orders(spark, folder))
 
 
+def aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_aggregates(clean(spark, folder), customers.hot_customers(read_orders(spark, folder)))
+
+
 # --- order-level -----------------------------------------------------------
 
 def drop_all_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,22 +112,22 @@ SELECT * FROM order_history WHERE customer_id = (
   SELECT customer_id FROM order_history GROUP BY customer_id ORDER BY count(*) DESC, customer_id LIMIT 1)"""
 
 
+LABEL_COPIES = 64
+
+
 def labelled_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned order with its customer's label.
 
-    The order side keeps every row, so it cannot be pre-aggregated.  Hot
-    customers (at most ``customers.HOT_KEY_LIMIT`` keys) are split off: their
-    orders meet a broadcast of their few label rows without a shuffle, and
-    only ordinary customers' orders go through the shuffled join.
+    The orders of hot customers are dealt to ``LABEL_COPIES`` parts, each of
+    which meets its own copy of the customer's label.
     """
-    orders = cleaning.drop_all_duplicates(read_orders(spark, folder))
-    labels = cleaning.distinct_labels(read_labels(spark, folder))
-    hot = F.broadcast(customers.hot_customers(orders))
-    # At most two label rows per hot key: a bounded broadcast.
-    hot_labels = F.broadcast(labels.join(hot, KEY, "left_semi"))
-    heavy = orders.join(hot, KEY, "left_semi").join(hot_labels, KEY, "inner")
-    ordinary = orders.join(hot, KEY, "left_anti").join(labels, KEY, "inner")
-    return heavy.unionByName(ordinary).select(*ORDER_COLUMNS, LABEL)
+    orders = read_orders(spark, folder)
+    hot = customers.hot_customers(orders).withColumn("_hot", F.lit(True))
+    part = F.when(F.col("_hot"), F.pmod(F.xxhash64(*ORDER_COLUMNS), F.lit(LABEL_COPIES)).cast("int")).otherwise(0)
+    parts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(LABEL_COPIES - 1))).otherwise(F.array(F.lit(0)))
+    dealt = cleaning.drop_all_duplicates(orders).join(hot, KEY, "left").withColumn("_part", part).drop("_hot")
+    labels = cleaning.distinct_labels(read_labels(spark, folder)).join(hot, KEY, "left").withColumn("_part", F.explode(parts)).drop("_hot")
+    return dealt.join(labels, [KEY, "_part"]).select(*ORDER_COLUMNS, LABEL)
 
 
 LABELLED_ORDERS_SQL = f"""
@@ -136,7 +140,7 @@ SELECT d.*, labels.is_returning_customer FROM d JOIN labels USING (customer_id)"
 # --- per-customer aggregates ----------------------------------------------
 
 def customer_min_max_median(spark: SparkSession, folder: str) -> DataFrame:
-    aggs = customers.customer_aggregates(clean(spark, folder))
+    aggs = aggregates(spark, folder)
     return aggs.select(KEY, *customers.MIN_MAX_MEDIAN_COLUMNS)
 
 
@@ -170,7 +174,7 @@ SELECT customer_id, {", ".join(f"{c}_sum" for c in customers.sum_columns())} FRO
 
 
 def customer_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    aggs = customers.customer_aggregates(clean(spark, folder))
+    aggs = aggregates(spark, folder)
     return aggs.select(KEY, *customers.DISTINCT_COUNT_COLUMNS)
 
 

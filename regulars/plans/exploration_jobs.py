@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from regulars.operators import cleaning, explore
 from regulars.plans.customer_jobs import clean, features, summary
 from regulars.plans.reference_sql import CLEAN_ORDERS_CTE, FEATURES_CTE
-from regulars.schemas import KEY, LABEL
+from regulars.schemas import KEY, LABEL, ORDER_COLUMNS
 from regulars.sources.tables import read_labels, read_orders
 
 _FEATURES = f"WITH {CLEAN_ORDERS_CTE}{FEATURES_CTE}\n"
@@ -253,3 +253,42 @@ UNION ALL SELECT 'rows_with_nulls', count(*), 13 FROM order_history
 UNION ALL SELECT 'clean_orders', count(*), 13 FROM counted WHERE copies = 1
 UNION ALL SELECT 'customer_features', count(*), 50 FROM features
 UNION ALL SELECT 'returning_customers', count(*), 50 FROM features WHERE is_returning_customer = 1"""
+
+
+def orders_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned order history sorted by year and month, oldest first."""
+    orders = cleaning.drop_all_duplicates(read_orders(spark, folder))
+    return orders.select(F.date_format("order_date", "yyyy-MM").alias("month"), *ORDER_COLUMNS).orderBy(F.year("order_date"), F.month("order_date"))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered again in
+    each later month, also where none did."""
+    number = F.year("order_date") * 12 + F.month("order_date") - 1
+    months = cleaning.drop_all_duplicates(read_orders(spark, folder)).select(KEY, number.alias("month")).distinct()
+    first = months.groupBy(KEY).agg(F.min("month").alias("first"), F.collect_set("month").alias("months"))
+    active = first.select("first", F.explode("months").alias("month")).groupBy("first", "month").agg(F.count("*").alias("active"))
+    latest = active.agg(F.max("month").alias("latest")).scalar()
+    sizes = active.where("month = first").select("first", F.col("active").alias("cohort_size"))
+    grid = sizes.withColumn("month", F.explode(F.sequence("first", latest)))
+    cohort = F.date_format(F.make_date((F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)), "yyyy-MM")
+    counted = F.coalesce("active", F.lit(0)).cast("bigint")
+    return grid.join(active, ["first", "month"], "left").select(
+        cohort.alias("cohort"), (F.col("month") - F.col("first")).alias("months_since"), "cohort_size",
+        counted.alias("active_customers"), (counted / F.col("cohort_size")).alias("retention"),
+    )
+
+
+_DISTINCT_ORDERS = "SELECT * EXCLUDE (copies) FROM (SELECT *, count(*) AS copies FROM order_history GROUP BY ALL) WHERE copies = 1"
+
+ORDERS_BY_PERIOD_SQL = f"SELECT strftime(order_date, '%Y-%m') AS month, * FROM ({_DISTINCT_ORDERS}) ORDER BY month"
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month FROM ({_DISTINCT_ORDERS})),
+f AS (SELECT customer_id, min(month) AS first FROM m GROUP BY customer_id),
+sizes AS (SELECT first, count(*) AS cohort_size FROM f GROUP BY first),
+active AS (SELECT first, month, count(*) AS n FROM m JOIN f USING (customer_id) GROUP BY ALL),
+grid AS (SELECT first, cohort_size, unnest(generate_series(first, (SELECT max(month) FROM m), INTERVAL 1 MONTH))::DATE AS month FROM sizes)
+SELECT strftime(g.first, '%Y-%m') AS cohort, datediff('month', g.first, g.month)::INT AS months_since, cohort_size,
+       coalesce(n, 0) AS active_customers, coalesce(n, 0) / cohort_size AS retention
+FROM grid g LEFT JOIN active a ON a.first = g.first AND a.month = g.month"""

@@ -1,9 +1,9 @@
 """The training job and its parts: tuning, tree-count sweep, shard forests,
 pooling, storing and scoring.
 
-One training run (per session and folder) is kept so that the jobs that
-report on its parts do not repeat the tuning; it holds only small driver
-objects (settings, scores, fitted models) and a checkpointed model table.
+The parts of a training run are computed when first asked for and kept with the
+run, so a job that reports on one part does no later ones.  Jobs of a session
+share a run as long as the tables hold the same rows.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,18 @@ from regulars.plans.customer_jobs import features
 from regulars.schemas import KEY, LABEL
 from regulars.session import run_folder, shared_root
 from regulars.sources.sinks import write_csv
+from regulars.sources.tables import read_labels, read_orders
 
 SEED = 42
 
 
 @dataclass(frozen=True)
 class Budget:
-    """How much tuning a run does; the defaults are the full protocol."""
+    """How much work a run does; the defaults are the full protocol.
+
+    ``fit_rows`` bounds the labelled customers that any one forest is fitted on.
+    It changes neither the split, the folds and the shards nor who is scored.
+    """
 
     settings: int = 20
     folds: int = 5
@@ -35,77 +41,128 @@ class Budget:
     tree_counts: tuple[int, ...] = tuple(forests.TREE_COUNTS)
     shard_folds: int = 5
     parallelism: int = 8
+    fit_rows: int = 2_000
+
+
+def model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """``(customer_id, features, is_returning_customer, split)`` with the
+    variance-selected predictors plus recency as a vector, checkpointed."""
+    feats = features(spark, folder).checkpoint()
+    names = [*selection.top_variance_names(feats), "recency_score"]
+    assembled = forests.to_vectors(selection.assemble(feats, names))
+    split = sampling.stratified_split(feats.select(KEY, LABEL), 0.3, SEED).select(KEY, "split")
+    return assembled.join(split, KEY).checkpoint(), names
 
 
 @dataclass
 class TrainingRun:
-    folder: str
-    feature_names: list[str]
     data: DataFrame
-    settings: list[forests.Setting] = field(default_factory=list)
-    scores: list[float] = field(default_factory=list)
-    chosen: forests.Setting | None = None
-    sweep: list[tuple[int, float]] = field(default_factory=list)
-    trees: int = 0
-    shards: list[forests.ShardResult] = field(default_factory=list)
+    feature_names: list[str]
+    budget: Budget
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    recorded: set[str] = field(default_factory=set)
+
+    def _fitting(self, df: DataFrame) -> DataFrame:
+        return forests.fit_rows(df, self.budget.fit_rows, SEED).persist()
+
+    @cached_property
+    def train(self) -> DataFrame:
+        return self.data.where(F.col("split") == "train")
+
+    @cached_property
+    def test(self) -> DataFrame:
+        return self.data.where(F.col("split") == "test")
+
+    @cached_property
+    def settings(self) -> list[forests.Setting]:
+        return forests.draw_settings(self.budget.settings, SEED)
+
+    @cached_property
+    def scores(self) -> list[float]:
+        """Mean accuracy of each setting over the folds."""
+        b = self.budget
+        folded = sampling.stratified_folds(self.train, b.folds, SEED).checkpoint()
+        return forests.cv_accuracies(folded, [(s, b.search_trees) for s in self.settings], b.folds, SEED, b.parallelism, b.fit_rows)
+
+    @property
+    def chosen(self) -> forests.Setting:
+        return self.settings[self.scores.index(max(self.scores))]
+
+    @cached_property
+    def sweep(self) -> list[tuple[int, float]]:
+        """Holdout accuracy by number of trees."""
+        rows = self._fitting(self.train)
+        found = forests.tree_count_sweep(rows, self.test, self.chosen, self.budget.tree_counts, SEED, self.budget.parallelism)
+        rows.unpersist()
+        return list(zip(self.budget.tree_counts, found))
+
+    @property
+    def trees(self) -> int:
+        top = max(round(a, 4) for _, a in self.sweep)
+        return min(n for n, a in self.sweep if round(a, 4) == top)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The customers of every shard, with their features."""
+        shards = sampling.undersample_shards(self.train.select(KEY, LABEL), SEED).select("family", "shard", KEY)
+        return shards.join(self.data.select(KEY, "features", LABEL), KEY).checkpoint()
+
+    @cached_property
+    def shard_counts(self) -> list:
+        """One row per shard: a handful, bounded by the ratio of negatives to positives."""
+        counts = self.members.groupBy("family", "shard").agg(F.count("*").alias("n"), F.sum(LABEL).alias("positives"))
+        return counts.orderBy("family", "shard").collect()
+
+    def _shard(self, row) -> DataFrame:
+        return self.members.where((F.col("family") == row["family"]) & (F.col("shard") == row["shard"]))
+
+    @cached_property
+    def shards(self) -> list[forests.ShardResult]:
+        """One forest per shard; the fits are independent and run side by side."""
+        setting, trees = self.chosen, self.trees
+
+        def fit(row) -> forests.ShardResult:
+            rows = self._fitting(self._shard(row))
+            model = forests.classifier(setting, trees, SEED).fit(rows)
+            rows.unpersist()
+            auc = forests.hard_auc(model.transform(self.test))
+            return forests.ShardResult(row["family"], row["shard"], model, row["n"], row["positives"], row["n"] - row["positives"], auc)
+
+        with ThreadPoolExecutor(self.budget.parallelism) as pool:
+            return list(pool.map(fit, self.shard_counts))
+
+    @cached_property
+    def shard_accuracies(self) -> list[tuple[str, int, float]]:
+        """Cross-validated accuracy of the tuned forest within each shard."""
+        b, candidate = self.budget, (self.chosen, self.trees)
+
+        def validate(row) -> tuple[str, int, float]:
+            folded = sampling.stratified_folds(self._shard(row), b.shard_folds, SEED).checkpoint()
+            return row["family"], row["shard"], forests.cv_accuracies(folded, [candidate], b.shard_folds, SEED, b.shard_folds, b.fit_rows)[0]
+
+        with ThreadPoolExecutor(max(1, b.parallelism // b.shard_folds + 1)) as pool:
+            return list(pool.map(validate, self.shard_counts))
 
     @property
     def pool(self) -> forests.PooledForest:
         return forests.PooledForest([r.model for r in self.shards])
 
 
-_RUNS: dict[tuple[str, str, Budget], TrainingRun] = {}
+_RUNS: dict[tuple, TrainingRun] = {}
 
 
-def model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    """``(customer_id, features, is_returning_customer, split)`` with the
-    variance-selected predictors plus recency as a vector, checkpointed."""
-    feats = features(spark, folder)
-    names = [*selection.top_variance_names(feats), "recency_score"]
-    assembled = forests.to_vectors(selection.assemble(feats, names))
-    split = sampling.stratified_split(feats.select(KEY, LABEL), 0.3, SEED).select(KEY, "split")
-    # A per-customer table is small enough for adaptive execution to fold it
-    # into one partition; spread it over the cluster's cores so that fitting
-    # and scoring run in parallel.
-    table = assembled.join(split, KEY).repartition(spark.sparkContext.defaultParallelism)
-    return table.checkpoint(), names
+def _content(df: DataFrame) -> tuple:
+    """Changes when the rows of a table do."""
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns) % 1_000_003)).first())
 
 
 def training_run(spark: SparkSession, folder: str, budget: Budget = Budget()) -> TrainingRun:
-    """Tune, size and fit the shard forests once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder, budget)
-    if key in _RUNS:
-        return _RUNS[key]
-    data, names = model_table(spark, folder)
-    run = TrainingRun(folder, names, data)
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-    folded = sampling.stratified_folds(train, budget.folds, SEED).checkpoint()
-    run.settings = forests.draw_settings(budget.settings, SEED)
-    run.scores = forests.random_search(folded, run.settings, budget.folds, budget.search_trees, SEED, budget.parallelism)
-    best = max(run.scores)
-    run.chosen = run.settings[run.scores.index(best)]
-    accs = forests.tree_count_sweep(train, test, run.chosen, list(budget.tree_counts), SEED, budget.parallelism)
-    run.sweep = list(zip(budget.tree_counts, accs))
-    top = max(round(a, 4) for a in accs)
-    run.trees = min(n for n, a in run.sweep if round(a, 4) == top)
-    shards = sampling.undersample_shards(train.select(KEY, LABEL), SEED).checkpoint()
-    # One row per shard: a handful, bounded by the negative-to-positive ratio.
-    keys = [(r["family"], r["shard"]) for r in shards.select("family", "shard").distinct().orderBy("family", "shard").collect()]
-
-    def fit(family_shard):
-        family, shard = family_shard
-        members = data.join(
-            shards.where((F.col("family") == family) & (F.col("shard") == shard)).select(KEY), KEY, "left_semi"
-        ).select(KEY, "features", LABEL)
-        return forests.fit_shard(members, test, run.chosen, run.trees, family, shard, budget.shard_folds, SEED,
-                                 budget.parallelism)
-
-    # Shard fits are independent jobs; run several shards at a time.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        run.shards = list(pool.map(fit, keys))
-    _RUNS[key] = run
-    return run
+    """The session's run over the present content of a folder."""
+    tables = (_content(read_orders(spark, folder)), _content(read_labels(spark, folder)))
+    key = (spark.sparkContext.applicationId, folder, budget, tables)
+    if key not in _RUNS:
+        _RUNS[key] = TrainingRun(*model_table(spark, folder), budget)
+    return _RUNS[key]
 
 
 def random_search(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
@@ -136,7 +193,7 @@ def train_shard_forests(spark: SparkSession, folder: str, budget: Budget = Budge
 def shard_cv_accuracy(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
     """Five-fold cross-validated accuracy within each shard."""
     run = training_run(spark, folder, budget)
-    rows = [(r.family, r.shard, 5, r.cv_accuracy) for r in run.shards]
+    rows = [(family, shard, budget.shard_folds, accuracy) for family, shard, accuracy in run.shard_accuracies]
     return spark.createDataFrame(rows, "family string, shard int, folds int, cv_accuracy double")
 
 
@@ -146,15 +203,16 @@ def metrics_table_path(spark: SparkSession) -> str:
 
 
 def shard_metrics(spark: SparkSession, folder: str, table: str | None = None, budget: Budget = Budget()) -> DataFrame:
-    """Append this run's per-shard AUC and CV accuracy to the stored metrics
-    table under a new run id; earlier runs' rows are left unchanged."""
+    """This run's per-shard AUC and CV accuracy, appended to the stored metrics
+    table under the run's id unless they are there; other runs' rows stay."""
     run = training_run(spark, folder, budget)
     table = table or metrics_table_path(spark)
-    run_id = uuid.uuid4().hex
-    rows = [(run_id, r.family, r.shard, r.holdout_auc, r.cv_accuracy) for r in run.shards]
-    df = spark.createDataFrame(rows, "run_id string, family string, shard int, auc double, cv_score double")
-    df.write.mode("append").parquet(table)
-    return spark.read.parquet(table).where(F.col("run_id") == run_id)
+    rows = [(run.run_id, r.family, r.shard, r.holdout_auc, a) for r, (*_, a) in zip(run.shards, run.shard_accuracies)]
+    if table not in run.recorded:
+        df = spark.createDataFrame(rows, "run_id string, family string, shard int, auc double, cv_score double")
+        df.coalesce(1).write.mode("append").parquet(table)
+        run.recorded.add(table)
+    return spark.read.parquet(table).where(F.col("run_id") == run.run_id)
 
 
 def pool_forests(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:

@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from regulars.operators import customers
+from regulars.operators import customers, profile
 from regulars.schemas import LABEL_SCHEMA, ORDER_SCHEMA
 
 D = dt.date
@@ -82,3 +82,11 @@ def test_recency_bounds_ignore_unlabelled(feats):
     assert feats["e"].recency_score == 0.0
     assert feats["a"].recency_score == pytest.approx(1 - (D(2017, 1, 1) - D(2016, 1, 1)).days / span)
     assert 0.0 <= feats["b"].recency_score <= 1.0
+
+
+def test_constant_columns_have_no_shape(spark):
+    df = spark.createDataFrame([(0.1, float(i)) for i in range(5)], "a double, b double")
+    found = {r["column_name"]: r for r in profile.profile_columns(df).collect()}
+    assert found["a"]["skewness"] is None and found["a"]["kurtosis"] is None and found["b"]["skewness"] is not None
+    pair = profile.correlations(df, ["a", "b"]).first()
+    assert pair["pearson"] is None and pair["spearman"] is None

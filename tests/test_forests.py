@@ -55,7 +55,7 @@ def test_planted_signal_is_recovered(table, models):
 
 def test_save_and_reload_predict_the_same(spark, table, models, tmp_path):
     results = [
-        forests.ShardResult("ones", i, m, 400, 0, 0, 0.0, 0.0) for i, m in enumerate(models)
+        forests.ShardResult("ones", i, m, 400, 0, 0, 0.0) for i, m in enumerate(models)
     ]
     path = str(tmp_path / "forests")
     forests.save_pool(spark, results, path, ["a", "b", "c"])

@@ -5,8 +5,9 @@ the guest account, through the value-count path."""
 import math
 
 from regulars.operators import cleaning, customers
+from regulars.plans import customer_jobs
 from regulars.sources.tables import read_orders
-from tests.frames import scale_dir
+from tests.frames import assert_same, scale_dir
 
 
 def _rows(df):
@@ -15,11 +16,10 @@ def _rows(df):
 
 def test_hot_path_equals_direct_path(spark):
     clean = cleaning.clean_orders(read_orders(spark, scale_dir("sf0.01")))
-    hot = customers.hot_customers(clean, floor=30, limit=1000)
-    n_hot = hot.count()
-    assert 1 <= n_hot <= 1000
-    split = _rows(customers.customer_aggregates(clean, hot_floor=30, hot_limit=1000))
-    direct = _rows(customers.customer_aggregates(clean, hot_floor=10**12))
+    hot = customers.hot_customers(clean, rows=30)
+    assert 1 <= hot.count() < clean.select("customer_id").distinct().count()
+    split = _rows(customers.customer_aggregates(clean, hot))
+    direct = _rows(customers.customer_aggregates(clean, hot.limit(0)))
     assert split.keys() == direct.keys()
     for key, a in split.items():
         b = direct[key]
@@ -29,3 +29,14 @@ def test_hot_path_equals_direct_path(spark):
                 assert math.isclose(va, vb, rel_tol=1e-9, abs_tol=1e-9), (key, col, va, vb)
             else:
                 assert va == vb, (key, col, va, vb)
+
+
+def test_labels_meet_the_orders_of_hot_customers(spark, monkeypatch, duck_small, sf_small):
+    monkeypatch.setattr(customers, "HOT_ROWS", 5)
+    assert customers.hot_customers(read_orders(spark, sf_small)).count() > 1
+    assert_same(customer_jobs.labelled_orders(spark, sf_small), duck_small, customer_jobs.LABELLED_ORDERS_SQL)
+
+
+def test_unused_aggregates_are_not_computed(spark, sf_small):
+    plan = customer_jobs.order_day_flags(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "median" not in plan and "count(" in plan

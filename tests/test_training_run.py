@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from regulars.plans import model_jobs
 from tests.frames import scale_dir
 
-SMALL = model_jobs.Budget(settings=3, folds=2, search_trees=3, tree_counts=(3, 6), shard_folds=2, parallelism=4)
+SMALL = model_jobs.Budget(settings=3, folds=2, search_trees=3, tree_counts=(3, 6), shard_folds=2, parallelism=4, fit_rows=300)
 
 
 @pytest.fixture(scope="module")
@@ -32,14 +32,27 @@ def test_one_prediction_per_customer(spark, folder, tmp_path):
     assert {r.split for r in rows} == {"train", "test"}
 
 
-def test_metrics_append_per_run(spark, folder, tmp_path):
+def test_metrics_are_stored_once_per_run(spark, folder, tmp_path):
     table = str(tmp_path / "metrics")
     first = model_jobs.shard_metrics(spark, folder, table=table, budget=SMALL).collect()
-    model_jobs.shard_metrics(spark, folder, table=table, budget=SMALL)
+    assert sorted(map(tuple, model_jobs.shard_metrics(spark, folder, table=table, budget=SMALL).collect())) == sorted(map(tuple, first))
+    other = model_jobs.Budget(**{**vars(SMALL), "settings": 2})
+    model_jobs.shard_metrics(spark, folder, table=table, budget=other)
     stored = spark.read.parquet(table)
-    assert stored.select("run_id").distinct().count() == 2
-    again = stored.where(F.col("run_id") == first[0].run_id).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+    assert stored.select("run_id").distinct().count() == 2 and stored.count() == 2 * len(first)
+
+
+def test_shards_and_their_accuracy(spark, folder):
+    forests = model_jobs.train_shard_forests(spark, folder, SMALL).collect()
+    accuracy = model_jobs.shard_cv_accuracy(spark, folder, SMALL).collect()
+    assert [(r.family, r.shard) for r in forests] == [(r.family, r.shard) for r in accuracy]
+    assert all(r.folds == 2 and 0 <= r.cv_accuracy <= 1 for r in accuracy)
+    train = model_jobs.training_run(spark, folder, SMALL).train
+    positives = train.where("is_returning_customer = 1").count()
+    for family in ("ones", "zeros"):  # all positives in each shard, each negative in one
+        own = [r for r in forests if r.family == family]
+        assert all(r.positives == positives and r.train_rows == r.positives + r.negatives for r in own)
+        assert sum(r.negatives for r in own) == train.count() - positives
 
 
 def test_stored_forests_score_like_the_pool(spark, folder, tmp_path):
