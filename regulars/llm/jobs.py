@@ -1,7 +1,7 @@
 """The operators applied to the tables of a folder.
 
-Each job takes ``(spark, folder)``, reads whole tables and returns one row per
-document, line of work or piece.  Long texts are returned as digests.
+Each job takes ``(spark, folder)``, reads whole tables and returns a row for each
+document, or for each of its pieces or passes.  Most texts come back as digests.
 """
 
 from __future__ import annotations
