@@ -6,8 +6,9 @@ Scale notes
 * Per-column statistics that are additive (counts, min, max, moments) come
   from one wide aggregate per table, which Spark partially aggregates on
   every task; the result is unpivoted into one row per column.
-* Exact quantiles come from ``(column, value) -> n`` counts, so the single
-  group of a column receives at most one entry per distinct value.
+* Exact quantiles and ranks come from ``(column, value) -> n`` counts cut into
+  sorted ranges.  A range adds the rows of the ranges before it to its own running
+  sum, so no task holds all values of a column.
 * Frequent values use a row-number filter, which Spark turns into a
   per-task top-k before the shuffle (``WindowGroupLimit``).
 * Approximate quantiles and distinct counts use fixed-size sketches.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regulars.functions.columns import is_missing, nan_to_null
+from regulars.session import stored
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -55,16 +57,43 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(entries)).where(F.col("value").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> DataFrame:
-    """Exact interpolated quantiles per column: ``(column_name, quantiles)``.
+def with_rows_before(counts: DataFrame, group: str, value: str) -> DataFrame:
+    """Add ``before``: how many rows of the group have a smaller value.
 
-    First counts ``(column, value)`` pairs (distributed on the value), then
-    one ``percentile`` with frequencies per column.
+    ``counts`` has one row per group and value with its number of rows ``n``.  It
+    is stored in sorted ranges, since ranges cut anew could differ between reads.
     """
-    vc = long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return vc.groupBy("column_name").agg(
-        F.percentile("value", F.array(*[F.lit(q) for q in qs]), F.col("n")).alias("quantiles")
-    )
+    ranges = stored(counts.repartitionByRange(group, value).withColumn("_range", F.spark_partition_id()), "value_ranges")
+    rows = Window.unboundedPreceding, Window.currentRow
+    earlier = F.sum("_size").over(Window.partitionBy(group).orderBy("_range").rowsBetween(*rows)) - F.col("_size")
+    # One row per group and range: bounded by the number of shuffle partitions.
+    offsets = ranges.groupBy(group, "_range").agg(F.sum("n").alias("_size")).select(group, "_range", earlier.alias("_offset"))
+    within = F.sum("n").over(Window.partitionBy(group, "_range").orderBy(value).rowsBetween(*rows)) - F.col("n")
+    return ranges.join(F.broadcast(offsets), [group, "_range"]).withColumn("before", F.col("_offset") + within).drop("_range", "_offset")
+
+
+def numeric_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, value, n, before)`` for every distinct numeric value."""
+    counts = long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return with_rows_before(counts, "column_name", "value")
+
+
+def exact_quantiles(counts: DataFrame, qs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles per column: ``(column_name, quantiles)``,
+    from the table of :func:`numeric_value_counts`."""
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("_total"))
+    # One row per column: a bounded broadcast.
+    placed = counts.join(F.broadcast(totals), "column_name")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("n")), F.col("value")))
+
+    found = []
+    for q in qs:
+        position = F.lit(float(q)) * (F.col("_total") - 1)
+        share = F.max(position - F.floor(position))
+        found.append((1 - share) * value_at(F.floor(position)) + share * value_at(F.ceil(position)))
+    return placed.groupBy("column_name").agg(F.array(*found).alias("quantiles"))
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,7 +109,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(v).alias(f"{c}__max"),
         ]
     moments = unpivot_stats(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
-    quarts = exact_quantiles(df, columns, QUARTILES)
+    quarts = exact_quantiles(numeric_value_counts(df, columns), QUARTILES)
     out = moments.join(F.broadcast(quarts), "column_name", "left")
     return out.select(
         "column_name",
@@ -127,7 +156,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         other_distinct = unpivot_stats(counts, others, ["distinct"]).withColumnRenamed("distinct", "text_distinct")
     else:
         other_distinct = df.sparkSession.createDataFrame([], "column_name string, text_distinct bigint")
-    vc = long_values(df, numeric).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    vc = numeric_value_counts(df, numeric)
     v, n = F.col("value"), F.col("n")
     first = vc.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("num_distinct"),
@@ -136,8 +165,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.coalesce(F.sum(F.when(v == 0, n)), F.lit(0)).alias("zeros"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), n).alias("q"),
-    )
+    ).join(F.broadcast(exact_quantiles(vc, (0.25, 0.75))), "column_name")
     # One row per numeric column: a bounded broadcast.
     d = F.col("value") - F.col("_mean")
     centred = vc.join(F.broadcast(first.select("column_name", "_mean")), "column_name").groupBy("column_name").agg(
@@ -166,7 +194,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.when(is_num, F.coalesce(F.col("zeros"), F.lit(0))).cast("bigint").alias("zeros"),
         F.when(is_num, F.col("min")).cast("double").alias("min"),
         F.when(is_num, F.col("max")).cast("double").alias("max"),
-        F.when(is_num, F.col("q")[1] - F.col("q")[0]).alias("iqr"),
+        F.when(is_num, F.col("quantiles")[1] - F.col("quantiles")[0]).alias("iqr"),
         F.when(is_num, skew).alias("skewness"),
         F.when(is_num, kurt).alias("kurtosis"),
     )
@@ -316,11 +344,8 @@ def _weighted_pearson(df: DataFrame, x: str, y: str, key: str = "pair") -> DataF
 
 def _average_ranks(vc: DataFrame, v: str) -> DataFrame:
     """Average rank (ties share the mean rank) of each distinct value within a pair."""
-    marg = vc.groupBy("pair", v).agg(F.sum("n").alias("_cnt"))
-    w = Window.partitionBy("pair").orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return marg.select(
-        "pair", v, (F.sum("_cnt").over(w) - F.col("_cnt") + (F.col("_cnt") + 1) / 2.0).alias(f"{v}_rank")
-    )
+    placed = with_rows_before(vc.groupBy("pair", v).agg(F.sum("n").alias("n")), "pair", v)
+    return placed.select("pair", v, (F.col("before") + (F.col("n") + 1) / 2.0).alias(f"{v}_rank"))
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -337,7 +362,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for i, (a, b) in enumerate(pairs)
     ]
     cells = df.select(F.inline(F.array(*entries))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    vc = cells.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("n")).persist()
+    vc = stored(cells.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("n")), "value_pairs")
     pearson = _weighted_pearson(vc, "x", "y").withColumnRenamed("r", "pearson")
     ranked = vc.join(_average_ranks(vc, "x"), ["pair", "x"]).join(_average_ranks(vc, "y"), ["pair", "y"])
     spearman = _weighted_pearson(ranked.select("pair", "x_rank", "y_rank", "n"), "x_rank", "y_rank").withColumnRenamed(
