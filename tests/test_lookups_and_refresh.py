@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from regulars.operators import customers
 from regulars.plans import customer_jobs, feed_jobs
 from regulars.schemas import ORDER_COLUMNS
-from regulars.sources.tables import read_labels, read_orders
+from regulars.sources.tables import read_feed, read_labels, read_orders
 from tests.frames import scale_dir
 
 
@@ -20,21 +20,22 @@ def test_lookup_by_id(spark):
     assert top.select("customer_id").distinct().count() == 1
 
 
-def test_refresh_keeps_untouched_customers(spark):
-    folder = scale_dir("sf0.001")
-    history, labels = read_orders(spark, folder), read_labels(spark, folder)
-    stored = customers.customer_summary(history, labels).checkpoint()
+def test_refresh_keeps_untouched_customers(spark, tmp_path):
+    folder, state = scale_dir("sf0.001"), str(tmp_path / "state")
+    history, labels, feed = read_orders(spark, folder), read_labels(spark, folder), read_feed(spark, folder, "order_feed")
+    before = {r.customer_id: r for r in feed_jobs.update_summary(spark, history, labels, feed.limit(0), state).collect()}
+    early = feed.where(F.crc32("file_name") % 2 == 0)
+    feed_jobs.update_summary(spark, history, labels, early, state)
+    summary = feed_jobs.update_summary(spark, history, labels, feed, state)
+    refreshed = customers.features_from_summary(summary)
     new_rows = feed_jobs.read_orders_csv(spark, folder).select(*ORDER_COLUMNS)
-    refreshed = feed_jobs.refresh_features(stored, history, new_rows, labels)
     scratch = customers.customer_features(history.unionByName(new_rows), labels)
-    cols = [c for c in refreshed.columns]
-    a = sorted(tuple(r) for r in refreshed.select(*cols).collect())
-    b = sorted(tuple(r) for r in scratch.select(*cols).collect())
+    a = sorted(tuple(r) for r in refreshed.collect())
+    b = sorted(tuple(r) for r in scratch.select(*refreshed.columns).collect())
     assert len(a) == len(b)
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             assert (u == v) or (isinstance(u, float) and abs(u - v) < 1e-9 * max(1.0, abs(u)))
     touched = {r.customer_id for r in new_rows.select("customer_id").distinct().collect()}
-    before = {r.customer_id: r.order_count for r in stored.collect()}
-    after = {r.customer_id: r.order_count for r in refreshed.collect()}
+    after = {r.customer_id: r for r in summary.collect()}
     assert all(after[k] == before[k] for k in after if k not in touched and k in before)
