@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.schemas import LABEL
+from regulars.schemas import KEY, LABEL
 
 
 def accuracy(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
@@ -55,3 +55,18 @@ def best_tree_count(scores: DataFrame, trees: str = "n_trees", score: str = "acc
     ``places`` decimals, is the best: one row (n_trees, rounded score)."""
     rounded = scores.select(trees, F.round(F.col(score), places).alias(score))
     return rounded.orderBy(F.desc(score), F.asc(trees)).limit(1)
+
+
+def prediction_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: customers scored in both runs or in one only, and how many of the
+    former changed their predicted label, by direction."""
+    both = before.select(KEY, F.col("prediction").alias("a")).join(after.select(KEY, F.col("prediction").alias("b")), KEY, "full")
+    a, b = F.col("a"), F.col("b")
+    counts = both.agg(
+        F.count_if(a.isNotNull() & b.isNotNull()).alias("customers"),
+        F.count_if(b.isNull()).alias("only_first"),
+        F.count_if(a.isNull()).alias("only_second"),
+        F.count_if((a == 0) & (b == 1)).alias("to_returning"),
+        F.count_if((a == 1) & (b == 0)).alias("to_not_returning"),
+    ).withColumn("changed", F.col("to_returning") + F.col("to_not_returning"))
+    return counts.withColumn("changed_share", F.try_divide(F.col("changed").cast("double"), F.col("customers").cast("double")))

@@ -13,12 +13,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regulars.models import forests
 from regulars.operators import metrics, sampling, selection
 from regulars.plans.customer_jobs import features
+from regulars.plans.feed_jobs import refreshed_features
 from regulars.schemas import KEY, LABEL
 from regulars.session import run_folder, shared_root
 from regulars.sources.sinks import write_csv
@@ -257,6 +259,15 @@ def retention_model(spark: SparkSession, folder: str, output: str | None = None,
     return scored
 
 
+def _scored(feats: DataFrame, forests_path: str) -> DataFrame:
+    """Predictions of the forests stored at a path, checkpointed."""
+    spark = feats.sparkSession
+    pool, names = forests.load_pool(spark, forests_path)
+    # Spread the per-customer table over the cores: scoring is map-only.
+    table = forests.to_vectors(selection.assemble(feats, names)).repartition(spark.sparkContext.defaultParallelism)
+    return pool.transform(table).select(KEY, F.col("prediction").cast("int").alias("prediction"), "probability").checkpoint()
+
+
 def score_customers(spark: SparkSession, folder: str, forests_path: str | None = None, output: str | None = None,
                     budget: Budget = Budget()) -> DataFrame:
     """Score every customer with stored shard forests (soft vote) and write
@@ -269,12 +280,50 @@ def score_customers(spark: SparkSession, folder: str, forests_path: str | None =
         run = training_run(spark, folder, budget)
         forests_path = run_folder(spark, "forests")
         forests.save_pool(spark, run.shards, forests_path, run.feature_names)
-    pool, names = forests.load_pool(spark, forests_path)
-    feats = features(spark, folder)
-    # Spread the per-customer table over the cores: scoring is map-only.
-    table = forests.to_vectors(selection.assemble(feats, names)).repartition(spark.sparkContext.defaultParallelism)
-    scored = pool.transform(table).select(KEY, F.col("prediction").cast("int").alias("prediction"), "probability")
+    scored = _scored(features(spark, folder), forests_path)
     out = output or run_folder(spark, "scores")
-    scored = scored.checkpoint()
     write_csv(scored, f"{out}/predictions")
     return scored
+
+
+def score_drift(spark: SparkSession, folder: str, forests_path: str | None = None, output: str | None = None,
+                budget: Budget = Budget()) -> DataFrame:
+    """How many customers' predicted label changes once newly landed orders count.
+
+    The same stored forests score the features before and after; both sets of
+    predictions are written below ``output``.
+    """
+    if forests_path is None:
+        run = training_run(spark, folder, budget)
+        forests_path = run_folder(spark, "forests")
+        forests.save_pool(spark, run.shards, forests_path, run.feature_names)
+    out = output or run_folder(spark, "score_drift")
+    before = _scored(features(spark, folder), forests_path)
+    after = _scored(refreshed_features(spark, folder, f"{out}/state"), forests_path)
+    write_csv(before, f"{out}/before")
+    write_csv(after, f"{out}/after")
+    return metrics.prediction_changes(before, after)
+
+
+def feature_importance(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
+    """How much the pool's holdout AUC falls when one feature's values are dealt
+    anew among the holdout customers, for each feature."""
+    run = training_run(spark, folder, budget)
+    names = run.feature_names
+    test = run.test.select(KEY, LABEL, vector_to_array("features").alias("own"), F.lit(0).alias("all"))
+    # Two seeded orders of the same customers: whoever has a place in the first takes
+    # the value of whoever has it in the second.
+    takers = sampling.class_positions(test, SEED, "takers", "all")
+    givers = sampling.class_positions(test, SEED, "givers", "all").select("position", F.col("own").alias("other"))
+    versions = takers.join(givers, "position").withColumn("changed", F.explode(F.sequence(F.lit(0), F.lit(len(names)))))
+    mixed = F.transform("own", lambda v, i: F.when(i + 1 == F.col("changed"), F.get("other", i)).otherwise(v))
+    scored = run.pool.transform(versions.select("changed", LABEL, array_to_vector(mixed).alias("features")))
+    right = [F.avg(F.when(F.col(LABEL) == k, (F.col("prediction") == k).cast("double"))) for k in (0, 1)]
+    auc = scored.groupBy("changed").agg(((right[0] + right[1]) / 2).alias("auc")).checkpoint()
+    baseline = auc.where("changed = 0").select("auc").scalar()
+    feature = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("changed"))
+    # One row per feature.
+    table = auc.where("changed > 0").select(
+        feature.alias("feature"), baseline.alias("baseline_auc"), F.col("auc").alias("shuffled_auc"), (baseline - F.col("auc")).alias("importance")
+    )
+    return table.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))

@@ -26,3 +26,10 @@ def test_best_tree_count_rounds(spark):
     df = spark.createDataFrame([(25, 0.81231), (50, 0.81234), (75, 0.8)], "n_trees int, accuracy double")
     row = metrics.best_tree_count(df).first()
     assert (row.n_trees, row.accuracy) == (25, 0.8123)
+
+
+def test_prediction_changes(spark):
+    before = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1), ("d", 0), ("e", 1)], "customer_id string, prediction int")
+    after = spark.createDataFrame([("a", 1), ("b", 0), ("c", 1), ("d", 1), ("f", 1), ("g", 0)], "customer_id string, prediction int")
+    assert tuple(metrics.prediction_changes(before, after).first()) == (4, 1, 2, 2, 1, 3, 0.75)
+    assert tuple(metrics.prediction_changes(before.limit(0), after.limit(0)).first()) == (0, 0, 0, 0, 0, 0, None)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from regulars.operators import metrics
 from regulars.plans import model_jobs
 from tests.frames import scale_dir
 
@@ -64,3 +65,14 @@ def test_stored_forests_score_like_the_pool(spark, folder, tmp_path):
         spark, folder, forests_path=path, output=str(tmp_path / "scores"), budget=SMALL).collect()}
     assert scored.keys() == pooled.keys()
     assert all(abs(scored[k] - pooled[k]) < 1e-12 for k in scored)
+
+
+def test_importance_and_drift(spark, folder, tmp_path):
+    rows = model_jobs.feature_importance(spark, folder, SMALL).collect()
+    names = model_jobs.training_run(spark, folder, SMALL).feature_names
+    assert sorted(r.feature for r in rows) == sorted(names) and sorted(r["rank"] for r in rows) == list(range(1, len(names) + 1))
+    assert len({r.baseline_auc for r in rows}) == 1 and max(r.importance for r in rows) > 0
+    pooled = model_jobs.pool_forests(spark, folder, SMALL).where("split = 'test'")
+    assert abs(metrics.hard_roc_auc(pooled).first().auc - rows[0].baseline_auc) < 1e-12
+    drift = model_jobs.score_drift(spark, folder, output=str(tmp_path / "drift"), budget=SMALL).first()
+    assert drift.customers > 0 and drift.changed == drift.to_returning + drift.to_not_returning <= drift.customers
