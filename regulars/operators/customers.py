@@ -299,3 +299,10 @@ def customer_features(orders: DataFrame, labels: DataFrame, years: Sequence[int]
     known = distinct_labels(labels).select(KEY).distinct()
     last_orders = clean_orders(orders).groupBy(KEY).agg(F.max("order_date").alias("last_order_date")).join(known, KEY, "left_semi")
     return features_from_summary(customer_summary(orders, labels, years), years, last_orders)
+
+
+def all_customer_features(orders: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """The feature table of every customer with an order left after cleaning, with a
+    null label.  Recency bounds come from all of them.  The aggregates are stored."""
+    summary = stored(customer_aggregates(clean_orders(orders), hot_customers(orders), years), "all_customers")
+    return features_from_summary(summary.withColumn(LABEL, F.lit(None).cast("int")), years)

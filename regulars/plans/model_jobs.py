@@ -8,23 +8,24 @@ share a run as long as the tables hold the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regulars.models import forests
-from regulars.operators import metrics, sampling, selection
+from regulars.operators import cleaning, customers, metrics, sampling, selection
 from regulars.plans.customer_jobs import features
-from regulars.plans.feed_jobs import refreshed_features
+from regulars.plans.feed_jobs import refreshed_features, with_landed_orders
 from regulars.schemas import KEY, LABEL
 from regulars.session import run_folder, shared_root
 from regulars.sources.sinks import write_csv
-from regulars.sources.tables import read_labels, read_orders
+from regulars.sources.tables import read_feed, read_labels, read_orders
 
 SEED = 42
 
@@ -118,21 +119,30 @@ class TrainingRun:
     def _shard(self, row) -> DataFrame:
         return self.members.where((F.col("family") == row["family"]) & (F.col("shard") == row["shard"]))
 
-    @cached_property
-    def shards(self) -> list[forests.ShardResult]:
-        """One forest per shard; the fits are independent and run side by side."""
-        setting, trees = self.chosen, self.trees
+    def fit_shards(self, setting: forests.Setting, trees: int) -> list:
+        """One forest per shard, in the order of ``shard_counts``; the fits are
+        independent and run side by side."""
 
-        def fit(row) -> forests.ShardResult:
+        def fit(row):
             rows = self._fitting(self._shard(row))
             model = forests.classifier(setting, trees, SEED).fit(rows)
             rows.unpersist()
-            auc = forests.hard_auc(model.transform(self.test))
-            return forests.ShardResult(row["family"], row["shard"], model, row["n"], row["positives"], row["n"] - row["positives"], auc)
+            return model
 
         with ThreadPoolExecutor(self.budget.parallelism) as pool:
             return list(pool.map(fit, self.shard_counts))
 
+    @cached_property
+    def shards(self) -> list[forests.ShardResult]:
+        """The tuned forest of every shard with its holdout AUC."""
+        models = self.fit_shards(self.chosen, self.trees)
+        with ThreadPoolExecutor(self.budget.parallelism) as pool:
+            aucs = list(pool.map(lambda m: forests.hard_auc(m.transform(self.test)), models))
+        return [
+            forests.ShardResult(r["family"], r["shard"], m, r["n"], r["positives"], r["n"] - r["positives"], auc)
+            for r, m, auc in zip(self.shard_counts, models, aucs)
+        ]
+
     @cached_property
     def shard_accuracies(self) -> list[tuple[str, int, float]]:
         """Cross-validated accuracy of the tuned forest within each shard."""
@@ -259,10 +269,22 @@ def retention_model(spark: SparkSession, folder: str, output: str | None = None,
     return scored
 
 
+def _stored_forests(spark: SparkSession, folder: str, budget: Budget) -> str:
+    """Store the shard forests of this session's training run; returns the path."""
+    run = training_run(spark, folder, budget)
+    path = run_folder(spark, "forests")
+    forests.save_pool(spark, run.shards, path, run.feature_names)
+    return path
+
+
 def _scored(feats: DataFrame, forests_path: str) -> DataFrame:
-    """Predictions of the forests stored at a path, checkpointed."""
+    """Predictions of the forests stored at a path, checkpointed.  Features that the
+    forests expect and the table lacks are an error."""
     spark = feats.sparkSession
     pool, names = forests.load_pool(spark, forests_path)
+    missing = sorted(set(names) - set(feats.columns))
+    if missing:
+        raise ValueError(f"the stored forests expect features that the table lacks: {missing}")
     # Spread the per-customer table over the cores: scoring is map-only.
     table = forests.to_vectors(selection.assemble(feats, names)).repartition(spark.sparkContext.defaultParallelism)
     return pool.transform(table).select(KEY, F.col("prediction").cast("int").alias("prediction"), "probability").checkpoint()
@@ -276,11 +298,7 @@ def score_customers(spark: SparkSession, folder: str, forests_path: str | None =
     Without a path, the forests of this session's training run are stored
     first and then reloaded, so scoring always goes through the stored form.
     """
-    if forests_path is None:
-        run = training_run(spark, folder, budget)
-        forests_path = run_folder(spark, "forests")
-        forests.save_pool(spark, run.shards, forests_path, run.feature_names)
-    scored = _scored(features(spark, folder), forests_path)
+    scored = _scored(features(spark, folder), forests_path or _stored_forests(spark, folder, budget))
     out = output or run_folder(spark, "scores")
     write_csv(scored, f"{out}/predictions")
     return scored
@@ -293,10 +311,7 @@ def score_drift(spark: SparkSession, folder: str, forests_path: str | None = Non
     The same stored forests score the features before and after; both sets of
     predictions are written below ``output``.
     """
-    if forests_path is None:
-        run = training_run(spark, folder, budget)
-        forests_path = run_folder(spark, "forests")
-        forests.save_pool(spark, run.shards, forests_path, run.feature_names)
+    forests_path = forests_path or _stored_forests(spark, folder, budget)
     out = output or run_folder(spark, "score_drift")
     before = _scored(features(spark, folder), forests_path)
     after = _scored(refreshed_features(spark, folder, f"{out}/state"), forests_path)
@@ -327,3 +342,69 @@ def feature_importance(spark: SparkSession, folder: str, budget: Budget = Budget
         feature.alias("feature"), baseline.alias("baseline_auc"), F.col("auc").alias("shuffled_auc"), (baseline - F.col("auc")).alias("importance")
     )
     return table.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+
+
+def nightly_scoring(spark: SparkSession, folder: str, forests_path: str | None = None, state: str | None = None,
+                    output: str | None = None, budget: Budget = Budget()) -> DataFrame:
+    """A fresh prediction for every customer with orders, labelled or not, once new
+    order files have landed.
+
+    ``state`` keeps what earlier nights loaded, so a night reads only new files.
+    Malformed lines are kept in its quarantine.  Predictions replace those of the
+    night before at ``output``.
+    """
+    forests_path = forests_path or _stored_forests(spark, folder, budget)
+    landed = read_feed(spark, folder, "order_feed").unionByName(read_feed(spark, folder, "order_drops"))
+    orders = with_landed_orders(spark, read_orders(spark, folder), landed, state or run_folder(spark, "nightly_orders"))
+    feats = customers.all_customer_features(orders)
+    labelled = read_labels(spark, folder).select(KEY).distinct().withColumn("has_label", F.lit(1))
+    scored = feats.select(KEY, "order_count", "last_order_date").join(_scored(feats, forests_path), KEY).join(labelled, KEY, "left")
+    result = scored.fillna(0, ["has_label"]).select(
+        KEY, "has_label", "order_count", "last_order_date", "prediction", "probability"
+    ).checkpoint()
+    write_csv(result, f"{output or run_folder(spark, 'nightly_scoring')}/predictions")
+    return result
+
+
+CUTOFFS = (dt.date(2016, 7, 3), dt.date(2016, 10, 31))
+# Days within which a customer has to order again to count as returned.
+RETURN_DAYS = 120
+# The backtest compares dates, not settings, so it does not tune.
+BACKTEST_SETTING = forests.Setting(max_depth=None, max_features=5, min_samples_leaf=5, bootstrap=True, criterion="gini")
+
+
+def customers_on(orders: DataFrame, day: dt.date) -> DataFrame:
+    """Features from the orders up to a day; the label tells whether the customer
+    ordered again in the ``RETURN_DAYS`` days after it."""
+    later = orders.where((F.col("order_date") > F.lit(day)) & (F.col("order_date") <= F.lit(day + dt.timedelta(RETURN_DAYS))))
+    returned = cleaning.clean_orders(later).select(KEY).distinct().withColumn(LABEL, F.lit(1))
+    known = customers.all_customer_features(orders.where(F.col("order_date") <= F.lit(day)))
+    return known.drop(LABEL).join(returned, KEY, "left").fillna(0, [LABEL])
+
+
+def retention_backtest(spark: SparkSession, folder: str, cutoffs: tuple[dt.date, ...] = CUTOFFS, trees: int = 50,
+                       output: str | None = None, budget: Budget = Budget()) -> DataFrame:
+    """Predict at past dates who orders again, and compare with what they did.
+
+    The model of a date learns from the customers as they were ``RETURN_DAYS`` days
+    earlier, whose outcome was known by then.  Accuracy and ROC AUC of each date are
+    written as CSV to ``metrics`` below ``output``.
+    """
+    orders = read_orders(spark, folder)
+    results, reports = [], []
+    for day in cutoffs:
+        past = customers_on(orders, day - dt.timedelta(RETURN_DAYS)).checkpoint()
+        names = [*selection.top_variance_names(past), "recency_score"]
+        training = forests.to_vectors(selection.assemble(past, names)).withColumn("split", F.lit("train")).checkpoint()
+        pool = forests.PooledForest(TrainingRun(training, names, budget).fit_shards(BACKTEST_SETTING, trees))
+        present = customers_on(orders, day).checkpoint()
+        scored = pool.transform(forests.to_vectors(selection.assemble(present, names))).select(KEY, "prediction", "probability")
+        result = present.select(KEY, "order_count", "last_order_date", F.col(LABEL).alias("returned")).join(scored, KEY).select(
+            F.lit(day).alias("cutoff_date"), KEY, "order_count", "last_order_date", "returned", "prediction", "probability"
+        ).checkpoint()
+        results.append(result)
+        accuracy, auc = metrics.accuracy(result, "returned"), metrics.hard_roc_auc(result, "returned")
+        # One row each.
+        reports.append(accuracy.select(F.lit(day).alias("cutoff_date"), "customers", "accuracy", auc.select("auc").scalar().alias("auc")))
+    write_csv(reduce(DataFrame.unionByName, reports), f"{output or run_folder(spark, 'retention_backtest')}/metrics")
+    return reduce(DataFrame.unionByName, results)
