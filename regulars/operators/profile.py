@@ -19,6 +19,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -320,60 +322,74 @@ def profile_distributions(df: DataFrame, numeric: Sequence[str], k: int = 10, bi
     return top.unionByName(hist)
 
 
-def _weighted_pearson(df: DataFrame, x: str, y: str, key: str = "pair") -> DataFrame:
-    """Pearson correlation per ``key`` from rows weighted by ``n``, computed on
-    values centred at their weighted means (two passes, numerically stable)."""
-    means = df.groupBy(key).agg(
-        F.sum("n").alias("_s"),
-        (F.sum(F.col(x) * F.col("n")) / F.sum("n")).alias("_mx"),
-        (F.sum(F.col(y) * F.col("n")) / F.sum("n")).alias("_my"),
-        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varying"),
-    )
-    # One row per pair of columns: bounded, broadcast.
-    c = df.join(F.broadcast(means), key)
-    dx, dy = F.col(x) - F.col("_mx"), F.col(y) - F.col("_my")
-    sums = c.groupBy(key, "_s", "_varying").agg(
-        F.sum(F.col("n") * dx * dy).alias("_sxy"),
-        F.sum(F.col("n") * dx * dx).alias("_sxx"),
-        F.sum(F.col("n") * dy * dy).alias("_syy"),
-    )
-    r = F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))
-    ok = (F.col("_s") >= 2) & F.col("_varying")
-    return sums.select(key, F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r"))
-
+def _ranks_and_means(rows: DataFrame, among: Sequence[str]) -> tuple[DataFrame, dict[tuple[int, int], tuple[float, float]]]:
+    """Average rank of every value of every column, ties sharing their mean rank.
 
-def _average_ranks(vc: DataFrame, v: str) -> DataFrame:
-    """Average rank (ties share the mean rank) of each distinct value within a pair."""
-    placed = with_rows_before(vc.groupBy("pair", v).agg(F.sum("n").alias("n")), "pair", v)
-    return placed.select("pair", v, (F.col("before") + (F.col("n") + 1) / 2.0).alias(f"{v}_rank"))
+    Ranks depend on which rows count.  ``r0`` is the rank among all rows that have a
+    value, and ``r1``, ``r2``, ... among those that also have the first, second, ...
+    column of ``among``.  Also returns, by column and rank, the mean value and the mean rank.
+    """
+    kinds = range(len(among) + 1)
+    cells = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).alias("value")) for i, c in enumerate(rows.columns)])
+    shown = F.array(F.lit(True), *[F.col(c).isNotNull() for c in among])
+    long = rows.select(shown.alias("shown"), F.inline(cells)).where(F.col("value").isNotNull())
+    counts = stored(long.groupBy("column", "value").agg(*[F.count_if(F.get("shown", F.lit(k))).alias(f"n{k}") for k in kinds]), "value_counts")
+    means = counts.groupBy("column").agg(
+        *[F.struct(F.try_divide(F.sum(F.col("value") * F.col(f"n{k}")), F.sum(f"n{k}")), (F.sum(f"n{k}") + 1) / 2).alias(f"m{k}") for k in kinds]
+    )
+    # One row per column.
+    found = {(r["column"], k): tuple(r[f"m{k}"]) for r in means.collect() for k in kinds}
+    by_kind = counts.select("column", "value", F.posexplode(F.array(*[f"n{k}" for k in kinds])).alias("kind", "n")).where("n > 0")
+    placed = with_rows_before(by_kind.withColumn("series", F.col("column") * len(kinds) + F.col("kind")), "series", "value")
+    rank = F.col("before") + (F.col("n") + 1) / 2
+    ranks = placed.groupBy("column", "value").agg(*[F.max(F.when(F.col("kind") == k, rank)).alias(f"r{k}") for k in kinds])
+    return stored(ranks, "value_ranks"), found
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson and Spearman correlation for every unordered pair of columns,
     each pair over the rows where both are present.
 
-    Rows are expanded to ``(pair, x, y)``, folded to distinct value pairs
-    with counts, and both coefficients are computed from those counts;
-    Spearman uses average ranks of each value within the pair's rows.
+    Each row gets the ranks of its values by joins with the distinct values of each
+    column.  One pass then sums products around the means for all pairs, so a row is
+    never multiplied by the number of pairs.
     """
-    pairs = list(combinations(sorted(columns), 2))
-    entries = [
-        F.struct(F.lit(i).alias("pair"), _value(df, a).alias("x"), _value(df, b).alias("y"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    cells = df.select(F.inline(F.array(*entries))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    vc = stored(cells.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("n")), "value_pairs")
-    pearson = _weighted_pearson(vc, "x", "y").withColumnRenamed("r", "pearson")
-    ranked = vc.join(_average_ranks(vc, "x"), ["pair", "x"]).join(_average_ranks(vc, "y"), ["pair", "y"])
-    spearman = _weighted_pearson(ranked.select("pair", "x_rank", "y_rank", "n"), "x_rank", "y_rank").withColumnRenamed(
-        "r", "spearman"
-    )
-    spark = df.sparkSession
-    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
-    return (
-        names.join(pearson, "pair", "left")
-        .join(spearman, "pair", "left")
-        .select("column_a", "column_b", "pearson", "spearman")
+    names = sorted(columns)
+    rows = df.select(*[_value(df, c).alias(c) for c in names])
+    missing = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in names]).first()
+    among = [c for c in names if missing[c]]
+    ranks, means = _ranks_and_means(rows, among)
+    kind = {i: among.index(c) + 1 if c in among else 0 for i, c in enumerate(names)}
+    for i, c in enumerate(names):
+        own = ranks.where(F.col("column") == i).select(F.col("value").alias(c), *[F.col(f"r{k}").alias(f"{i}_{k}") for k in range(len(among) + 1)])
+        rows = rows.join(own, c, "left")
+    pairs = list(combinations(range(len(names)), 2))
+
+    def sums(batches):
+        for batch in batches:
+            out = []
+            for a, b in pairs:
+                x, y = batch[names[a]].to_numpy(float), batch[names[b]].to_numpy(float)
+                both = ~(np.isnan(x) | np.isnan(y))
+                if both.any():
+                    (mx, mu), (my, mv) = means[a, kind[b]], means[b, kind[a]]
+                    x, y = x[both] - mx, y[both] - my
+                    u = batch[f"{a}_{kind[b]}"].to_numpy(float)[both] - mu
+                    v = batch[f"{b}_{kind[a]}"].to_numpy(float)[both] - mv
+                    out.append((names[a], names[b], x @ x, y @ y, x @ y, u @ u, v @ v, u @ v))
+            yield pd.DataFrame(out, columns=["column_a", "column_b", "xx", "yy", "xy", "uu", "vv", "uv"])
+
+    schema = "column_a string, column_b string, xx double, yy double, xy double, uu double, vv double, uv double"
+    total = rows.mapInPandas(sums, schema).groupBy("column_a", "column_b").agg(*[F.sum(c).alias(c) for c in ("xx", "yy", "xy", "uu", "vv", "uv")])
+
+    def coefficient(a: str, b: str, ab: str) -> Column:
+        r = F.col(ab) / (F.sqrt(a) * F.sqrt(b))
+        # Ranks are exact, so those of a constant column do not vary at all.
+        return F.when((F.col("uu") > 0) & (F.col("vv") > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+
+    every = df.sparkSession.createDataFrame([(names[a], names[b]) for a, b in pairs], "column_a string, column_b string")
+    return every.join(total, ["column_a", "column_b"], "left").select(
+        "column_a", "column_b", coefficient("xx", "yy", "xy").alias("pearson"), coefficient("uu", "vv", "uv").alias("spearman")
     )
 
 

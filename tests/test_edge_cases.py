@@ -8,6 +8,7 @@ date that must not move recency bounds), g (label, no orders).
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from regulars.operators import customers, profile
@@ -90,3 +91,15 @@ def test_constant_columns_have_no_shape(spark):
     assert found["a"]["skewness"] is None and found["a"]["kurtosis"] is None and found["b"]["skewness"] is not None
     pair = profile.correlations(df, ["a", "b"]).first()
     assert pair["pearson"] is None and pair["spearman"] is None
+
+
+def test_correlations_use_the_rows_that_have_both(spark):
+    rows = [(1.0, 2.0, None), (2.0, None, 5.0), (2.0, 1.0, 4.0), (float("nan"), 3.0, 1.0), (7.0, 9.0, 4.0), (3.0, 9.0, 0.5), (None, None, None)]
+    found = profile.correlations(spark.createDataFrame(rows, "a double, b double, c double"), ["c", "a", "b"]).collect()
+    frame = pd.DataFrame(rows, columns=["a", "b", "c"], dtype=float)
+    assert [(r.column_a, r.column_b) for r in sorted(found)] == [("a", "b"), ("a", "c"), ("b", "c")]
+    for r in found:
+        both = frame[[r.column_a, r.column_b]].dropna()
+        assert r.pearson == pytest.approx(both.corr().iloc[0, 1]) and r.spearman == pytest.approx(both.rank().corr().iloc[0, 1])
+    empty = profile.correlations(spark.createDataFrame([], "a double, b double"), ["a", "b"]).collect()
+    assert [tuple(r) for r in empty] == [("a", "b", None, None)]
