@@ -18,13 +18,12 @@ RELATIVE_ERROR = 0.1  # of the sketches
 NEAR = 4  # errors within which a line is counted exactly
 
 
-def _lines(documents: DataFrame, key: str, site: str, text: str, min_words: int) -> DataFrame:
+def _lines(documents: DataFrame, key: str, site: str, text: str) -> DataFrame:
     """``(key, site, at, a, b)``: the position and 128-bit hash of every line
-    that has enough words.  White space around a line does not count."""
+    that is not blank.  White space around a line does not count."""
     lines = documents.select(F.col(key).alias("key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     lines = lines.withColumn("line", F.regexp_replace("line", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
-    long_enough = F.col("line").rlike(rf"^(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{min_words - 1}}}[^\x20\x09-\x0D]")
-    return lines.where(long_enough).select("key", "site", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit("b"), "line").alias("b"))
+    return lines.where(F.col("line") != "").select("key", "site", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit("b"), "line").alias("b"))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -52,16 +51,16 @@ def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([cut(t, r) for t, r in zip(text, removed)], dtype=object)
 
 
-def drop_boilerplate(documents: DataFrame, min_sites: int = 10, min_words: int = 5, key: str = "doc_id", text: str = "text", site: str = "source", removed: str | None = None) -> DataFrame:
+def drop_boilerplate(documents: DataFrame, min_sites: int = 10, key: str = "doc_id", text: str = "text", site: str = "source", removed: str | None = None) -> DataFrame:
     """The documents with boilerplate lines cut out of ``text``.
 
-    A line of ``min_words`` words or more that ``min_sites`` distinct sites carry
-    stays only in the document with the smallest key, so nothing is lost from the
-    corpus.  Null texts stay null; a null site is a site of its own; rows that
-    repeat a key are treated as one document.  All columns are kept; ``removed``
-    names a column to add with the number of lines cut.
+    A line that ``min_sites`` distinct sites carry, however short, stays only in
+    the document with the smallest key, so nothing is lost from the corpus.  Blank
+    lines stay, as they part paragraphs.  Null texts stay null; a null site is a
+    site of its own; rows that repeat a key are treated as one document.  All
+    columns are kept; ``removed`` names a column to add with the number of lines cut.
     """
-    lines = _lines(documents, key, site, text, min_words)
+    lines = _lines(documents, key, site, text)
     common = boilerplate_lines(lines, min_sites)
     found = lines.join(common, ["a", "b"]).where(F.col("key") > F.col("first"))
     cuts = stored(found.groupBy(F.col("key").alias("_cut_key")).agg(F.collect_set("at").alias("_cut")), "line_cuts")

@@ -88,7 +88,7 @@ def test_lines_of_many_sites_stay_once(spark):
     out = {r["doc_id"]: r for r in drop_boilerplate(docs, min_sites=12, removed="gone").collect()}
     assert len(out) == len(rows)
     assert out[0]["text"] == rows[0][1] and out[0]["gone"] == 0
-    assert all(out[i]["text"] == f"own words of document number {i}\nshort line" for i in range(1, 40))
+    assert all(out[i]["text"] == f"own words of document number {i}" for i in range(1, 40))
     assert (out[50]["text"], out[51]["text"], out[52]["text"], out[53]["text"], out[54]["text"]) == (rare, rare, None, "", "")
     assert out[53]["gone"] == 2 and out[1]["at"] == 1
     assert drop_boilerplate(docs.limit(0)).columns == docs.columns
@@ -100,3 +100,13 @@ def test_threshold_is_exact_near_it(spark, sites, removed):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     out = drop_boilerplate(docs, min_sites=10, removed="gone").where("doc_id > 0")
     assert {r["gone"] for r in out.collect()} == {removed}
+
+
+def test_short_lines_are_judged_by_sites_alone(spark):
+    rows = [(i, f"text {i}\n\n All rights reserved.\nShare\n \nend {i}", f"site {i}") for i in range(10)]
+    rows += [(20 + i, "Read more", f"site {i}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = {r["doc_id"]: r["text"] for r in drop_boilerplate(docs, min_sites=10).collect()}
+    assert out[0] == rows[0][1]
+    assert all(out[i] == f"text {i}\n\n \nend {i}" for i in range(1, 10))
+    assert all(out[20 + i] == "Read more" for i in range(9))
