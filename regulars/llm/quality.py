@@ -3,7 +3,9 @@ comparison of each text's distributions with those of its language.
 
 A text is described by two histograms: classes of characters, and frequent
 function words of its language against all other words.  The references are
-the summed histograms of all documents of a language.  A text far from its
+the summed histograms of all documents of a language.  A text whose language is
+unknown or has no word list is compared in characters with the whole corpus, where
+letters of all scripts count alike.  A text far from its
 reference in Jensen-Shannon distance (tables, code dumps, word lists, mojibake)
 is rejected, but only if it is long enough for its histograms to mean anything.
 """
@@ -92,14 +94,21 @@ def measures(text: str | None, rules: Rules = Rules()) -> tuple[int, int, int, i
     )
 
 
+def any_script(classes: np.ndarray) -> np.ndarray:
+    """Character counts with those beyond ASCII taken as lower-case letters, so
+    that a text in another script is not odd for its script alone."""
+    return np.array([classes[0] + classes[6], *classes[1:6], 0])
+
+
 def histograms(text: str | None, lang: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Counts of character classes, and of the language's function words with
-    all other words last (empty for a language without a word list)."""
+    all other words last.  For a language without a word list, the classes are
+    those of any script and the words are empty."""
     data = (text or "").encode()
     classes = np.bincount(BYTE_CLASSES[np.frombuffer(data, np.uint8)], minlength=len(CLASSES) + 1)[: len(CLASSES)]
     known = FUNCTION_WORDS.get(lang or "", "").encode().split()
     if not known:
-        return classes, np.zeros(0, np.int64)
+        return any_script(classes), np.zeros(0, np.int64)
     words = data.lower().split()
     index = {w: i for i, w in enumerate(known)}
     found = Counter(i for i in map(index.get, words) if i is not None)
@@ -108,25 +117,28 @@ def histograms(text: str | None, lang: str | None) -> tuple[np.ndarray, np.ndarr
 
 
 def language_references(documents: DataFrame, lang: str = "lang", text: str = "text") -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
-    """Summed histograms of all documents by language.  Only languages with a
-    word list have a reference of their own, so a handful of short rows reaches
-    the driver whatever the size of the corpus."""
+    """Summed histograms of all documents by language, and under None the
+    characters of the whole corpus.  Only languages with a word list have a
+    reference of their own, so a handful of short rows reaches the driver whatever
+    the size of the corpus."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[tuple[str, str, int], int] = {}
+        totals: dict[tuple[str | None, str, int], int] = {}
         for batch in batches:
             for language, value in zip(batch["lang"], batch["text"]):
-                if language in FUNCTION_WORDS:
-                    for kind, counts in zip(("characters", "words"), histograms(value, language)):
-                        for i, n in enumerate(counts.tolist()):
-                            totals[language, kind, i] = totals.get((language, kind, i), 0) + n
+                known = language if language in FUNCTION_WORDS else None
+                for kind, counts in zip(("characters", "words"), histograms(value, known)):
+                    for i, n in enumerate(counts.tolist()):
+                        totals[known, kind, i] = totals.get((known, kind, i), 0) + n
         yield pd.DataFrame([(*k, n) for k, n in totals.items()], columns=["lang", "kind", "i", "n"])
 
     parts = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).mapInPandas(run, "lang string, kind string, i int, n long")
     found: dict = {}
     for row in parts.groupBy("lang", "kind", "i").agg(F.sum("n").alias("n")).collect():
         found.setdefault(row["lang"], {}).setdefault(row["kind"], {})[row["i"]] = row["n"]
-    return {k: tuple(np.array([v[kind][i] for i in sorted(v[kind])]) for kind in ("characters", "words")) for k, v in found.items()}
+    references = {k: tuple(np.array([v.get(kind, {})[i] for i in sorted(v.get(kind, {}))], np.int64) for kind in ("characters", "words")) for k, v in found.items()}
+    whole = sum((characters for characters, _ in references.values()), np.zeros(len(CLASSES), np.int64))
+    return references | {None: (any_script(whole), np.zeros(0, np.int64))}
 
 
 def jensen_shannon(a: np.ndarray, b: np.ndarray) -> float:
@@ -141,9 +153,9 @@ def jensen_shannon(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def distances(text: str | None, lang: str | None, references: dict) -> tuple[float, float]:
-    """Distance of a text to its language in characters and in words; 0 where
-    the text or the language has nothing to compare."""
-    reference = references.get(lang)
+    """Distance of a text to its language in characters and in words, or to the
+    whole corpus in characters; 0 where there is nothing to compare."""
+    reference = references.get(lang if lang in FUNCTION_WORDS else None)
     if reference is None:
         return 0.0, 0.0
     pairs = zip(histograms(text, lang), reference)
@@ -169,8 +181,9 @@ def judge(text: str | None, lang: str | None, references: dict, rules: Rules) ->
 def judge_documents(documents: DataFrame, rules: Rules = Rules(), key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """``(key, measures, base_failed, distances, kept)`` for every document.
 
-    Null texts count as empty and fail.  A null or unlisted language has no
-    reference, so only the plain rules apply.  Repeated rows are judged alike.
+    Null texts count as empty and fail.  Texts of a null or unlisted language are
+    compared with the whole corpus, in characters only.  Repeated rows are judged
+    alike.
     """
     references = language_references(documents, lang, text)
 

@@ -48,6 +48,21 @@ def test_odd_distributions_are_rejected_and_prose_is_kept(spark):
     assert quality.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_symbol_junk_is_rejected_in_any_language(spark):
+    # Made up for the test: prose with symbols after every word, and words in Cyrillic letters.
+    rng = random.Random(4)
+    junk = " ".join(f"{w}&&& {w}$$$" for w in prose(rng, 150).split())
+    shouts = " ".join(f"{w.upper()}!!" for w in prose(rng, 150).split())
+    cyrillic = " ".join("".join(chr(0x430 + rng.randrange(32)) for _ in range(rng.randrange(2, 9))) for _ in range(150))
+    rows = [(i, prose(rng, 300), "en") for i in range(30)]
+    rows += [(100 + i, text, lang) for i, (text, lang) in enumerate((t, g) for t in (junk, shouts, cyrillic, prose(rng, 300)) for g in (None, "xx"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = {r["doc_id"]: r for r in quality.judge_documents(docs).collect()}
+    assert not any(r["base_failed"] for r in out.values())
+    assert [out[i]["kept"] for i in range(100, 108)] == [False] * 4 + [True] * 4
+    assert {r["doc_id"] for r in quality.keep_good_documents(docs).collect()} == {i for i, r in out.items() if r["kept"]}
+
+
 def test_fingerprint_ignores_order_and_follows_edits():
     lines = [f"paragraph {i} has some words {i * i}".encode() for i in range(50)]
     whole = fingerprints.vector(lines)
