@@ -3,7 +3,8 @@
 Best fit decreasing: groups sorted by size enter the fullest bin that still has
 room, found in a balanced tree of free room.  The corpus is packed twice.  Each
 task first packs its groups into bundles about a thousandth of a shard in size;
-the driver then packs the bundles, whose number is bounded, into shards.
+the driver then packs the bundles, whose number is bounded, into shards.  Where
+shards of a fixed capacity are too many for that, the tasks pack them directly.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from regulars.session import stored
 
 BUNDLES_PER_SHARD = 1024
 MAX_BUNDLES = 100_000
+LEAST_BUNDLES_PER_SHARD = 16  # with fewer, bundles would leave much of a shard empty
 LEAF = 512
 
 
@@ -109,6 +111,9 @@ def shard_documents(documents: DataFrame, shards: int | None = None, capacity: i
     groups = stored(sizes.groupBy("group").agg(F.sum("size").alias("bytes")), "shard_groups")
     total = groups.agg(F.sum("bytes")).first()[0] or 0
     bundle_bytes = max((capacity or total // shards) // BUNDLES_PER_SHARD, total // MAX_BUNDLES, 1)
+    direct = capacity is not None and total // MAX_BUNDLES * LEAST_BUNDLES_PER_SHARD > capacity
+    if direct:
+        bundle_bytes = capacity
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId() << 40
@@ -117,11 +122,18 @@ def shard_documents(documents: DataFrame, shards: int | None = None, capacity: i
 
     ordered = groups.select("group.a", "group.b", "bytes").repartition("a", "b").sortWithinPartitions(F.desc("bytes"), "a", "b")
     bundled = stored(ordered.mapInPandas(bundle, "a long, b long, bytes long, bundle long"), "shard_bundles")
-    items = bundled.groupBy("bundle").agg(F.sum("bytes").alias("bytes")).toPandas().sort_values(["bytes", "bundle"], ascending=False)
-    weights = items["bytes"].tolist()
-    items["shard"] = fit_into(weights, shards) if shards else list(best_fit(weights, capacity))
     spark = documents.sparkSession
-    chosen = spark.createDataFrame(list(zip(items["bundle"].tolist(), items["shard"].tolist())), "bundle long, shard int")
-    homes = stored(bundled.join(chosen, "bundle").select(F.struct("a", "b").alias("group"), "shard"), "shard_homes")
+    if direct:  # each bundle is a shard; number them task by task
+        task, place = F.shiftright("bundle", 40), F.col("bundle").bitwiseAND((1 << 40) - 1)
+        counts = bundled.groupBy(task.alias("task")).agg((F.max(place) + 1).alias("n")).toPandas().sort_values("task")
+        firsts = spark.createDataFrame(list(zip(counts["task"].tolist(), (counts["n"].cumsum() - counts["n"]).tolist())), "task long, first long")
+        chosen = bundled.join(F.broadcast(firsts), task == F.col("task")).withColumn("shard", (F.col("first") + place).cast("int"))
+    else:
+        items = bundled.groupBy("bundle").agg(F.sum("bytes").alias("bytes")).toPandas().sort_values(["bytes", "bundle"], ascending=False)
+        weights = items["bytes"].tolist()
+        items["shard"] = fit_into(weights, shards) if shards else list(best_fit(weights, capacity))
+        shard_of = spark.createDataFrame(list(zip(items["bundle"].tolist(), items["shard"].tolist())), "bundle long, shard int")
+        chosen = bundled.join(shard_of, "bundle")
+    homes = stored(chosen.select(F.struct("a", "b").alias("group"), "shard"), "shard_homes")
     placed = sizes.join(homes, "group").select("key", "size", "text_crc32", "shard")
     return rank_within(placed, "shard", ["key"], "slot").withColumnRenamed("key", key)

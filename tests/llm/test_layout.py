@@ -50,6 +50,20 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sharding.shard_documents(docs.limit(0), shards=8).count() == 0
 
 
+@pytest.mark.parametrize("most", [10, 400])
+def test_capacity_holds_for_any_number_of_shards(spark, monkeypatch, most):
+    monkeypatch.setattr(sharding, "MAX_BUNDLES", most)
+    rng = random.Random(7)
+    rows = [(i, f"{i} " + "x" * rng.randrange(100)) for i in range(3000)]
+    out = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=2000).collect()
+    loads = Counter()
+    for r in out:
+        loads[r["shard"]] += r["size"]
+    assert len(out) == len(rows) and max(loads.values()) <= 2000
+    assert sorted(loads) == list(range(len(loads)))
+    assert len(loads) <= 1.1 * sum(loads.values()) / 2000 + 8  # each task may leave one shard unfilled
+
+
 def test_packing_plan_is_nearly_full_and_has_no_overlap():
     rng = random.Random(3)
     counts = Counter(min(64, int(rng.expovariate(0.08)) + 1) for _ in range(5000))
