@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.llm import line_dedup, mixing, packing, quality, sharding, simhash, substring_dedup, suffix_dedup
+from regulars.llm import line_dedup, mixing, packing, quality, sharding, simhash, substring_dedup, suffix_dedup, token_files
+from regulars.session import run_folder
 from regulars.sources.tables import table_path
 
 SHARDS = 8
@@ -84,3 +85,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2048 tokens."""
     return packing.pack_documents(documents(spark, folder), PACK_TOKENS, with_ids=False)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place among all token ids, and their checksum, as read back
+    from the token files that this job writes."""
+    files = run_folder(spark, "token_files")
+    token_files.write_tokens(documents(spark, folder), files)
+    return token_files.with_checksums(token_files.read_tokens(spark, files))
