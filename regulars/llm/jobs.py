@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.llm import line_dedup, mixing, packing, quality, sharding, simhash, substring_dedup, suffix_dedup, token_files
+from regulars.llm import line_dedup, mixing, packing, periodic_runs, quality, sharding, simhash, substring_dedup, suffix_dedup, token_files
 from regulars.session import run_folder
 from regulars.sources.tables import table_path
 
@@ -93,3 +93,22 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = run_folder(spark, "token_files")
     token_files.write_tokens(documents(spark, folder), files)
     return token_files.with_checksums(token_files.read_tokens(spark, files))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its runs of repeated words: their number, the one with most
+    periods, and digests of all runs and of the text without the repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    by_periods = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("early"), (-r["period"]).alias("short"), r["length"].alias("length")))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.select("*", F.array_max(by_periods).alias("best"))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.early")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.short")).alias("period"),
+        F.expr("1000 * best.length div -best.short").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
