@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,33 +28,39 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 INDEX_ROWS = 1000  # documents per entry of the row index and per Bloom filter
 FALSE_HITS = 0.01
-SECTION = 1 << 20
+KEPT_WORDS, KEPT_LENGTH = 1 << 19, 32  # what each process remembers of words and their tokens
 
-# A byte-level BPE always starts a token at a blank between letters.
-_CUT = re.compile("(?<=[a-z]) (?=[a-z])")
+# A byte-level BPE starts a token at every blank between other characters, and where
+# a punctuation mark follows a letter.
+_WORD = re.compile(r"(?<=\S)(?= \S)|(?<=[A-Za-z])(?=[,.;:!?\n])")
 
 
 @lru_cache
-def tokenizer(path: str) -> Tokenizer:
-    """The tokenizer stored at ``path``; loaded once per process."""
+def tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer stored at ``path``, loaded once per process, and the tokens of
+    the words it has met."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    return Tokenizer.from_file(path)
+    return Tokenizer.from_file(path), {}
 
 
-def sections(text: str, size: int = SECTION) -> Iterator[str]:
-    """Cut a long text where it does not change the tokens, so that encoding it
-    takes bounded memory."""
-    start = 0
-    while cut := _CUT.search(text, start + size):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+def encode(text: str | None, path: str) -> bytes:
+    """Token ids of a text as 32-bit numbers; null counts as empty.
 
-
-def encode(text: str | None, path: str) -> np.ndarray:
-    """Token ids of a text; null counts as empty."""
-    run = tokenizer(path).encode_batch_fast
-    return np.concatenate([np.array(run([s], add_special_tokens=False)[0].ids, np.int32) for s in sections(text or "")])
+    Words are tokenised one by one, which changes no token, takes little memory on
+    long texts and lets frequent words be tokenised once.
+    """
+    tokens, known = tokenizer(path)
+    words = _WORD.split(text or "")
+    new = [w for w in set(words) if w not in known]
+    for word, found in zip(new, tokens.encode_batch_fast(new, add_special_tokens=False)):
+        known[word] = array("i", found.ids).tobytes()
+    ids = b"".join(map(known.__getitem__, words))
+    for word in new:
+        if len(word) > KEPT_LENGTH:
+            del known[word]
+    if len(known) > KEPT_WORDS:
+        known.clear()
+    return ids
 
 
 def write_tokens(documents: DataFrame, folder: str, end_id: int = 2, tokenizers: str | None = None, key: str = "doc_id", text: str = "text") -> None:
@@ -62,14 +69,14 @@ def write_tokens(documents: DataFrame, folder: str, end_id: int = 2, tokenizers:
 
     Texts are shuffled before they are tokenised, so each is tokenised once.
     """
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path, end = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), array("i", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.append(encode(t.as_py(), path), np.int32(end_id)) for t in batch.column(1)]
-            ends = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+            ids = [encode(t, path) + end for t in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             columns = [batch.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(before + ends[:-1]), pa.array(np.diff(ends)), lists]
             before += int(ends[-1])
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "offset", "n_tokens", "ids"])

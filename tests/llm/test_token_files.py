@@ -42,11 +42,13 @@ def test_no_documents(spark, tmp_path):
     assert token_files.with_checksums(token_files.read_tokens(spark, str(tmp_path / "none"))).count() == 0
 
 
-def test_long_texts_are_cut_without_changing_tokens(plain):
-    text = "a bc  def 12 don't\n stop é " * 400
-    pieces = list(token_files.sections(text, 50))
-    assert "".join(pieces) == text and len(pieces) > 100
-    assert [i for p in pieces for i in plain(p)] == plain(text)
+def test_words_have_the_tokens_of_the_whole_text(plain, monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 50)
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), random.Random(2)
+    signs = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "\xa0", "a", "B", "é", "漢", "7", "'s", "'", "!?", ",", ".", "<|endoftext|>", "\u0301", "🙂"]
+    for _ in range(3000):
+        text = "".join(rng.choices(signs, k=rng.randrange(30)))
+        assert np.frombuffer(token_files.encode(text, path), np.int32).tolist() == plain(text), text
 
 
 def test_filter_on_ids_skips_row_groups(spark, tmp_path):
