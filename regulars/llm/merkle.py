@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.llm.ranks import positions_in_order
+from regulars.session import stored
 
 FAN_OUT = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -65,10 +66,11 @@ def write_manifest(documents: DataFrame, folder: str, fields: tuple[str, ...] =
     """
     spark = documents.sparkSession
     leaves = documents.select(F.col(group).alias("tree"), F.col(key).alias("key"), leaf_digest([F.col(f) for f in fields]).alias("digest"), *keep)
+    leaves = stored(leaves, "leaves")  # sorting reads them twice, the texts only once
     placed = positions_in_order(leaves, ["key", "digest"], "position", "leaves", "tree")
     placed.withColumn("height", _height("leaves")).drop("leaves").write.parquet(f"{folder}/leaves")
-    stored = spark.read.parquet(f"{folder}/leaves")
-    roots = _merge(stored.select("tree", "position", "height", "digest"), f"{folder}/levels")
+    ordered = spark.read.parquet(f"{folder}/leaves")
+    roots = _merge(ordered.select("tree", "position", "height", "digest"), f"{folder}/levels")
     groups = positions_in_order(roots.select("tree", "height", "digest"), ["tree"], "position", "groups")
     groups.write.parquet(f"{folder}/groups")
     top = spark.read.parquet(f"{folder}/groups").select(F.lit(0).alias("tree"), "position", _height("groups").alias("height"), "digest")
