@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 INDEX_ROWS = 1000  # documents per entry of the row index and per Bloom filter
 FALSE_HITS = 0.01
-KEPT_WORDS, KEPT_LENGTH = 1 << 19, 32  # what each process remembers of words and their tokens
+KEPT_WORDS, KEPT_LENGTH = 1 << 20, 32  # what each process remembers of words and their tokens
 
 # A byte-level BPE starts a token at every blank between other characters, and where
 # a punctuation mark follows a letter.
@@ -56,10 +56,8 @@ def encode(text: str | None, path: str) -> bytes:
         known[word] = array("i", found.ids).tobytes()
     ids = b"".join(map(known.__getitem__, words))
     for word in new:
-        if len(word) > KEPT_LENGTH:
-            del known[word]
-    if len(known) > KEPT_WORDS:
-        known.clear()
+        if len(known) > KEPT_WORDS or len(word) > KEPT_LENGTH:
+            del known[word]  # frequent words come early and stay
     return ids
 
 
