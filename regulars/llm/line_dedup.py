@@ -21,8 +21,9 @@ NEAR = 4  # errors within which a line is counted exactly
 def _lines(documents: DataFrame, key: str, site: str, text: str) -> DataFrame:
     """``(key, site, at, a, b)``: the position and 128-bit hash of every line
     that is not blank.  White space around a line does not count."""
-    lines = documents.select(F.col(key).alias("key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
+    named = F.coalesce(F.concat(F.lit("site "), F.col(site).cast("string")), F.lit("")).alias("site")
+    lines = documents.select(F.col(key).alias("key"), named, F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    lines = lines.withColumn("line", F.trim("line", F.lit(" \t\n\x0b\x0c\r")))
     return lines.where(F.col("line") != "").select("key", "site", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit("b"), "line").alias("b"))
 
 
@@ -65,6 +66,7 @@ def drop_boilerplate(documents: DataFrame, min_sites: int = 10, key: str = "doc_
     found = lines.join(common, ["a", "b"]).where(F.col("key") > F.col("first"))
     cuts = stored(found.groupBy(F.col("key").alias("_cut_key")).agg(F.collect_set("at").alias("_cut")), "line_cuts")
     joined = documents.join(cuts, documents[key] == cuts["_cut_key"], "left")
-    cleaned = [_without_lines(F.col(text), F.col("_cut")).alias(c) if c == text else F.col(c) for c in documents.columns]
-    count = [F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).cast("long").alias(removed)] if removed else []
+    cut = cuts["_cut"]
+    cleaned = [_without_lines(documents[c], cut).alias(c) if c == text else documents[c] for c in documents.columns]
+    count = [F.when(cut.isNull(), 0).otherwise(F.size(cut)).cast("long").alias(removed)] if removed else []
     return joined.select(*cleaned, *count)

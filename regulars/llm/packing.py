@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -21,8 +22,9 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from regulars.llm import token_files
 from regulars.llm.ranks import rank_within
 from regulars.session import stored
 
@@ -30,6 +32,7 @@ from regulars.session import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
+LONG_GAP = re.compile(r"\s{50000}")  # the fast tokenizer gives up on much longer ones
 
 
 @lru_cache
@@ -40,6 +43,14 @@ def encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+def encode(text: str, folder: str) -> np.ndarray:
+    """Token ids of a text.  Texts with a very long gap take a slower tokenizer with
+    the same vocabulary."""
+    if LONG_GAP.search(text):
+        return np.frombuffer(token_files.encode(text, os.path.join(folder, token_files.TOKENIZER_FILE)), "<i4")
+    return np.array(encoding(folder).encode(text, allowed_special="all"), "<u4")
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """``(start, length)`` of a document's pieces: one if it fits, else full
     ones after a first that takes the remainder."""
@@ -55,19 +66,18 @@ def token_pieces(documents: DataFrame, capacity: int = 2048, separator: int = 0,
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(folder).encode
         for batch in batches:
             rows = []
             for name, value in zip(batch["key"], batch["text"]):
-                ids = np.array([*encode(value or "", allowed_special="all"), separator], "<u4")
+                ids = np.append(encode(value or "", folder), separator).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     data = ids[start : start + length].tobytes()
                     rows.append((name, piece, start, length, zlib.crc32(data), data if with_ids else None))
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32", "ids"])
 
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    numbers = [StructField(n, LongType()) for n in ("piece", "start", "length", "ids_crc32")]
-    schema = StructType([source.schema["key"], *numbers, StructField("ids", BinaryType())])
+    numbers = [StructField(n, LongType()) for n in ("start", "length", "ids_crc32")]
+    schema = StructType([source.schema["key"], StructField("piece", IntegerType()), *numbers, StructField("ids", BinaryType())])
     return source.mapInPandas(run, schema).withColumnRenamed("key", key)
 
 
