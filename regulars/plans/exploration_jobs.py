@@ -256,9 +256,13 @@ UNION ALL SELECT 'returning_customers', count(*), 50 FROM features WHERE is_retu
 
 
 def orders_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned order history sorted by year and month, oldest first."""
+    """The cleaned order history sorted by year and month, oldest first.
+
+    Days and a hash of the row sort further, so that a month, or one busy day, is
+    spread over many tasks."""
     orders = cleaning.drop_all_duplicates(read_orders(spark, folder))
-    return orders.select(F.date_format("order_date", "yyyy-MM").alias("month"), *ORDER_COLUMNS).orderBy(F.year("order_date"), F.month("order_date"))
+    months = orders.select(F.date_format("order_date", "yyyy-MM").alias("month"), *ORDER_COLUMNS)
+    return months.orderBy("order_date", F.xxhash64(*ORDER_COLUMNS))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

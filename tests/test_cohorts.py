@@ -1,8 +1,15 @@
-"""Cohorts are stored one folder per last-order year and read back whole."""
+"""Cohorts: stored by last-order year, ranked and split for training.  The tables
+of the feature job are read back from their files."""
 
 import os
+from statistics import variance
 
-from regulars.plans import model_prep_jobs
+import pytest
+from pyspark.sql import functions as F
+
+from regulars.operators.selection import candidate_features
+from regulars.plans import customer_jobs, exploration_jobs, model_prep_jobs
+from regulars.sources.sinks import read_csv
 from tests.frames import scale_dir
 
 
@@ -14,3 +21,55 @@ def test_cohorts_partitioned_by_year(spark, tmp_path):
     assert [f for f in folders if f.startswith("cohort=")] == [f"cohort={y}" for y in years]
     assert set(years) <= {2015, 2016, 2017}
     assert len({r.customer_id for r in rows}) == len(rows)
+
+
+def test_cohort_training_set(spark):
+    folder = scale_dir("sf0.001")
+    cohort = [r.asDict() for r in customer_jobs.features(spark, folder).where("last_order_year = 2016").collect()]
+    out = {}
+    for r in model_prep_jobs.cohort_training_set(spark, folder).collect():
+        out.setdefault(r.customer_id, {})[r["rank"]] = r
+    assert set(out) == {r["customer_id"] for r in cohort}
+    assert all(sorted(rows) == list(range(1, 26)) and len({r.split for r in rows.values()}) == 1 for rows in out.values())
+
+    # Features are ranked by their variance within the cohort, not over all customers.
+    names = candidate_features(customer_jobs.features(spark, folder))
+    spread = {n: variance([float(r[n]) for r in cohort if r[n] is not None]) for n in names}
+    chosen = [r.feature for _, r in sorted(next(iter(out.values())).items())]
+    assert chosen[23:] == ["recency_score", "is_returning_customer"]
+    assert [spread[n] for n in chosen[:23]] == pytest.approx(sorted(spread.values(), reverse=True)[:23])
+    for row in cohort:
+        for r in out[row["customer_id"]].values():
+            assert r.value == (None if row[r.feature] is None else pytest.approx(float(row[r.feature])))
+
+    for label in (0, 1):
+        splits = [out[r["customer_id"]][1].split for r in cohort if r["is_returning_customer"] == label]
+        assert abs(splits.count("test") - 0.3 * len(splits)) <= 1
+
+
+def test_feature_job_writes_both_tables(spark, tmp_path):
+    folder, out = scale_dir("sf0.001"), str(tmp_path / "out")
+    long = {}
+    for r in model_prep_jobs.feature_etl(spark, folder, out).collect():
+        long.setdefault(r.customer_id, {})[r.feature] = r.value
+    features = customer_jobs.features(spark, folder)
+    stored = {r.customer_id: r for r in read_csv(spark, f"{out}/customer_features", features.schema).collect()}
+    assert stored == {r.customer_id: r for r in features.collect()}
+    chosen = list(next(iter(long.values())))
+    columns = spark.read.option("header", True).csv(f"{out}/selected_features").columns
+    assert columns[0] == "customer_id" and sorted(columns[1:]) == sorted(chosen) and len(chosen) == 24
+    selected = read_csv(spark, f"{out}/selected_features", features.select(*columns).schema).collect()
+    assert {r.customer_id: {n: r[n] for n in chosen} for r in selected} == long
+
+
+def test_one_month_fills_several_partitions(spark):
+    ordered = exploration_jobs.orders_by_period(spark, scale_dir("sf0.01"))
+    months = [r.month for r in ordered.select("month").collect()]
+    assert months == sorted(months)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions would be joined again
+    try:
+        one_day = ordered.where(F.col("order_date") == ordered.select(F.mode("order_date")).first()[0])
+        assert one_day.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

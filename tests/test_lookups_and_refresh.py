@@ -39,3 +39,16 @@ def test_refresh_keeps_untouched_customers(spark, tmp_path):
     touched = {r.customer_id for r in new_rows.select("customer_id").distinct().collect()}
     after = {r.customer_id: r for r in summary.collect()}
     assert all(after[k] == before[k] for k in after if k not in touched and k in before)
+
+
+def test_refresh_follows_revised_labels(spark, tmp_path):
+    folder, state = scale_dir("sf0.001"), str(tmp_path / "state")
+    history, labels, feed = read_orders(spark, folder), read_labels(spark, folder), read_feed(spark, folder, "order_feed")
+    ids = [r.customer_id for r in labels.join(history, "customer_id", "left_semi").select("customer_id").distinct().orderBy("customer_id").limit(2).collect()]
+    revised, new = F.col("customer_id") == ids[0], F.col("customer_id") == ids[1]
+    first = {r.customer_id: r.is_returning_customer for r in feed_jobs.update_summary(spark, history, labels.where(~new), feed, state).collect()}
+    later = labels.withColumn("is_returning_customer", F.when(revised, 1 - F.col("is_returning_customer")).otherwise(F.col("is_returning_customer")))
+    second = {r.customer_id: r.is_returning_customer for r in feed_jobs.update_summary(spark, history, later, feed, state).collect()}
+    assert ids[1] not in first and ids[1] in second
+    assert second.pop(ids[0]) == 1 - first.pop(ids[0])
+    assert {k: v for k, v in second.items() if k != ids[1]} == first
