@@ -63,10 +63,10 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without any passage of 400 bytes or more that
-    the corpus has twice."""
+    the corpus has twice, as digest and as bytes."""
     cut = suffix_dedup.drop_repeated_bytes(documents(spark, folder))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "kept")
 
 
 def mixture_levels() -> dict[str, Column]:
