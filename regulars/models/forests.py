@@ -57,6 +57,9 @@ def draw_settings(n: int = 20, seed: int = 42) -> list[Setting]:
     return [Setting(**{k: rng.choice(v) for k, v in SEARCH_SPACE.items()}) for _ in range(n)]
 
 
+MISSING = -1.0
+
+
 def classifier(setting: Setting, trees: int, seed: int = 42) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features",
@@ -77,11 +80,15 @@ def classifier(setting: Setting, trees: int, seed: int = 42) -> RandomForestClas
 
 def to_vectors(assembled: DataFrame) -> DataFrame:
     """Array features to MLlib vectors (JVM-side); rows with a NaN recency
-    (the last entry) are rejected with an error rather than scored."""
+    (the last entry) are rejected with an error rather than scored.
+
+    Other missing features become ``MISSING``, in training as in scoring: below
+    nearly all real values, so trees can tell them apart."""
     bad = assembled.where(F.isnan(F.element_at("features", -1))).limit(1).count()
     if bad:
         raise ValueError("recency_score is missing for some customers; they cannot be scored")
-    return assembled.withColumn("features", array_to_vector("features"))
+    filled = F.transform("features", lambda x: F.when(F.isnan(x), MISSING).otherwise(x))
+    return assembled.withColumn("features", array_to_vector(filled))
 
 
 def accuracy_evaluator() -> MulticlassClassificationEvaluator:

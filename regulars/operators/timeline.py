@@ -117,3 +117,49 @@ def similar_orders(orders: DataFrame, max_difference: float = 0.5) -> DataFrame:
     others = F.sum(F.col("sign") * F.col("counts")[hour]) - 1
     similar = found.groupBy(*place, "order_date", "order_hour", "amount_paid", "n").agg(others.alias("similar_orders")).where("similar_orders > 0")
     return similar.select(*own, "similar_orders", F.explode(F.sequence(F.lit(1), n)).alias("copy")).drop("copy")
+
+
+def features_when_labelled(history: DataFrame, landed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each label line with the customer's features as they were known when it arrived.
+
+    ``history`` was known from the start, ``landed`` orders and ``labels`` have their
+    ``arrived_at``.  Rows equal in all order columns cancel out, but only once the
+    second has arrived: a row counts from its own arrival to that of its first copy.
+    So the features of a label never change with what lands later.  Labels of
+    customers without such orders are left out.
+
+    Orders are added up by day, restaurant and the time they count for, before they
+    meet the few times at which their customer was labelled.
+    """
+    start = F.lit(0).cast("timestamp")
+    columns = history.columns
+    rows = history.withColumn("arrived_at", start).unionByName(landed.select(*columns, "arrived_at")).where(F.col(KEY).isNotNull())
+    copies = rows.groupBy(*columns, "arrived_at").agg(F.count("*").alias("n"))
+    # Two copies at one time cancel out at once; of later arrivals only the second matters.
+    arrivals = F.sort_array(F.collect_list(F.struct("arrived_at", "n")))
+    orders = copies.groupBy(*columns).agg(arrivals.alias("arrivals")).where("arrivals[0].n = 1")
+    counted = orders.select(*columns, F.col("arrivals")[0]["arrived_at"].alias("since"), F.get("arrivals", F.lit(1))["arrived_at"].alias("until"))
+
+    def sums(order_count):
+        return [
+            order_count.alias("order_count"),
+            F.sum("is_failed").alias("is_failed"),
+            F.sum("amount_paid").alias("amount_paid"),
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
+        ]
+
+    daily = counted.withColumns({"amount_paid": nan_to_null("amount_paid"), "first_order_date": F.col("order_date"), "last_order_date": F.col("order_date")})
+    daily = daily.groupBy(KEY, "restaurant_id", "order_date", "since", "until").agg(*sums(F.count("*")))
+    times = labels.select(F.col(KEY).alias("_customer"), F.col("arrived_at").alias("labelled_at")).distinct()
+    known = (F.col(KEY) == F.col("_customer")) & (F.col("since") <= F.col("labelled_at")) & (F.col("until").isNull() | (F.col("until") > F.col("labelled_at")))
+    by_restaurant = daily.join(times, known).groupBy(KEY, "labelled_at", "restaurant_id").agg(*sums(F.sum("order_count")))
+    found = by_restaurant.groupBy(KEY, "labelled_at").agg(*sums(F.sum("order_count")), F.count("restaurant_id").alias("restaurant_id_nunique"))
+    day = F.floor(F.unix_micros("labelled_at") / 86_400_000_000)  # in UTC, whatever the session's time zone
+    return labels.withColumnRenamed("arrived_at", "labelled_at").join(found, [KEY, "labelled_at"]).select(
+        "file_name", "line_no", "labelled_at", KEY, LABEL, "order_count",
+        F.coalesce("is_failed", F.lit(0)).cast("bigint").alias("is_failed_sum"),
+        F.coalesce("amount_paid", F.lit(0.0)).alias("amount_paid_sum"),
+        "restaurant_id_nunique", "first_order_date", "last_order_date",
+        (day - F.unix_date("last_order_date")).cast("int").alias("days_since_last_order"),
+    )

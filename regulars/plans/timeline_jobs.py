@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regulars.operators import timeline
 from regulars.operators.cleaning import drop_all_duplicates
 from regulars.plans.feed_jobs import READ_LABELS_CSV_SQL, READ_ORDERS_CSV_SQL
-from regulars.schemas import KEY
+from regulars.schemas import KEY, ORDER_COLUMNS
 from regulars.sources import feeds
 from regulars.sources.tables import read_feed, read_labels, read_orders
 
@@ -102,3 +102,29 @@ SELECT a.customer_id, a.order_date, a.order_hour, a.restaurant_id, a.amount_paid
 FROM numbered a JOIN numbered b ON a.customer_id = b.customer_id AND a.restaurant_id = b.restaurant_id AND a.id != b.id
      AND abs(a.hours - b.hours) <= 24 AND abs(a.units - b.units) <= 5000
 GROUP BY a.id, a.customer_id, a.order_date, a.order_hour, a.restaurant_id, a.amount_paid"""
+
+
+def point_in_time_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed labels with the features of their customers as known at the time."""
+    return timeline.features_when_labelled(read_orders(spark, folder), landed_orders(spark, folder), landed_labels(spark, folder))
+
+
+_COLUMNS = ", ".join(ORDER_COLUMNS)
+POINT_IN_TIME_TRAINING_SET_SQL = f"""
+WITH landed AS ({READ_ORDERS_CSV_SQL.replace("order_feed", "(SELECT * FROM order_feed UNION ALL SELECT * FROM order_drops)")}),
+labels AS ({READ_LABELS_CSV_SQL}),
+arrivals AS (SELECT file_name, min(arrived_at)::TIMESTAMP AS arrived_at
+             FROM (SELECT * FROM order_feed UNION ALL SELECT * FROM order_drops UNION ALL SELECT * FROM label_feed) GROUP BY file_name),
+lines AS (SELECT l.*, a.arrived_at AS labelled_at, row_number() OVER () AS id FROM labels l JOIN arrivals a USING (file_name)),
+orders AS (SELECT {_COLUMNS}, TIMESTAMP '1970-01-01' AS arrived_at FROM order_history
+           UNION ALL SELECT {_COLUMNS}, arrived_at FROM landed JOIN arrivals USING (file_name)),
+known AS (SELECT l.id, {", ".join("o." + c for c in ORDER_COLUMNS)} FROM lines l JOIN orders o ON o.customer_id = l.customer_id AND o.arrived_at <= l.labelled_at),
+single AS (SELECT * FROM known GROUP BY ALL HAVING count(*) = 1),
+found AS (
+  SELECT id, count(*) AS order_count, coalesce(sum(is_failed), 0)::BIGINT AS is_failed_sum,
+         coalesce(sum(amount_paid) FILTER (WHERE amount_paid::VARCHAR NOT ILIKE '%nan%'), 0)::DOUBLE AS amount_paid_sum,
+         count(DISTINCT restaurant_id) AS restaurant_id_nunique, min(order_date) AS first_order_date, max(order_date) AS last_order_date
+  FROM single GROUP BY id)
+SELECT l.file_name, l.line_no, l.labelled_at, l.customer_id, l.is_returning_customer, f.order_count, f.is_failed_sum, f.amount_paid_sum,
+       f.restaurant_id_nunique, f.first_order_date, f.last_order_date, (l.labelled_at::DATE - f.last_order_date)::INT AS days_since_last_order
+FROM lines l JOIN found f USING (id)"""

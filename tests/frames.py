@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["order_history", "customer_labels", "order_feed", "label_feed", "order_drops"]
+TABLES = ["order_history", "customer_labels", "order_feed", "label_feed", "order_drops", "site_pages"]
 
 
 def data_root() -> str:

@@ -71,3 +71,13 @@ def test_save_and_reload_predict_the_same(spark, table, models, tmp_path):
 def test_draw_settings_is_seeded():
     assert forests.draw_settings(20, 3) == forests.draw_settings(20, 3)
     assert all(1 <= s.max_features <= 7 and 2 <= s.min_samples_leaf <= 7 for s in forests.draw_settings(50, 1))
+
+
+def test_missing_features_are_filled_alike_in_training_and_scoring(spark):
+    nan = float("nan")
+    rows = [(f"c{i}", [nan if i % 2 else 3.0 + i, 0.5], i % 2) for i in range(40)]
+    vectors = forests.to_vectors(spark.createDataFrame(rows, "customer_id string, features array<double>, is_returning_customer int"))
+    scored = forests.classifier(SETTING, 5).fit(vectors).transform(vectors).collect()
+    assert all(r.prediction == r.is_returning_customer for r in scored)
+    with pytest.raises(ValueError):
+        forests.to_vectors(spark.createDataFrame([("a", [1.0, nan], 0)], "customer_id string, features array<double>, is_returning_customer int"))
