@@ -17,11 +17,12 @@ from functools import cached_property, reduce
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from regulars.models import forests
 from regulars.operators import cleaning, customers, metrics, sampling, selection
 from regulars.plans.customer_jobs import features
-from regulars.plans.feed_jobs import refreshed_features, with_landed_orders
+from regulars.plans.feed_jobs import ingest_label_files, refreshed_features, with_landed_orders
 from regulars.schemas import KEY, LABEL
 from regulars.session import run_folder, shared_root
 from regulars.sources.sinks import write_csv
@@ -59,9 +60,12 @@ def model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]
 
 @dataclass
 class TrainingRun:
+    """``tuned`` is a setting and a number of trees to use instead of searching."""
+
     data: DataFrame
     feature_names: list[str]
     budget: Budget
+    tuned: tuple[forests.Setting, int] | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     recorded: set[str] = field(default_factory=set)
 
@@ -89,7 +93,7 @@ class TrainingRun:
 
     @property
     def chosen(self) -> forests.Setting:
-        return self.settings[self.scores.index(max(self.scores))]
+        return self.tuned[0] if self.tuned else self.settings[self.scores.index(max(self.scores))]
 
     @cached_property
     def sweep(self) -> list[tuple[int, float]]:
@@ -101,6 +105,8 @@ class TrainingRun:
 
     @property
     def trees(self) -> int:
+        if self.tuned:
+            return self.tuned[1]
         top = max(round(a, 4) for _, a in self.sweep)
         return min(n for n, a in self.sweep if round(a, 4) == top)
 
@@ -366,6 +372,62 @@ def nightly_scoring(spark: SparkSession, folder: str, forests_path: str | None =
     return result
 
 
+def forests_in_use(spark: SparkSession, state: str) -> str | None:
+    """Where the forests lie that scoring uses now; none before the first training."""
+    try:
+        promoted = spark.read.schema("number int, path string").parquet(f"{state}/in_use")
+    except AnalysisException:
+        return None
+    return promoted.agg(F.max_by("path", "number")).first()[0]
+
+
+def _put_in_use(spark: SparkSession, state: str, path: str) -> None:
+    number = 0 if forests_in_use(spark, state) is None else spark.read.parquet(f"{state}/in_use").count()
+    spark.createDataFrame([(number, path)], "number int, path string").coalesce(1).write.mode("append").parquet(f"{state}/in_use")
+
+
+def retrain_and_promote(spark: SparkSession, folder: str, state: str | None = None, budget: Budget = Budget()) -> DataFrame:
+    """Train a new model on the labels revised since, and put it into use only if it
+    predicts held-out customers better than the present one.
+
+    The customers held out by the training job are never fitted on, and both models
+    are measured on them with their new labels.  The new model takes over the tuned
+    setting.  ``state`` keeps merged labels, forests, all measures and the list of
+    models put into use, whose last one scoring should take.
+    """
+    state = state or run_folder(spark, "retention_models")
+    run = training_run(spark, folder, budget)
+    current = forests_in_use(spark, state)
+    if current is None:
+        current = f"{state}/forests/{run.run_id}"
+        forests.save_pool(spark, run.shards, current, run.feature_names)
+        _put_in_use(spark, state, current)
+
+    labels = ingest_label_files(spark, folder, f"{state}/labels")
+    feats = customers.customer_features(read_orders(spark, folder), labels).checkpoint()
+    held_out = run.test.select(KEY)
+    names = [*selection.top_variance_names(feats), "recency_score"]
+    split = F.when(F.col("held_out").isNull(), "train").otherwise("test").alias("split")
+    vectors = forests.to_vectors(selection.assemble(feats, names)).join(held_out.withColumn("held_out", F.lit(1)), KEY, "left")
+    data = vectors.select(KEY, "features", LABEL, split).checkpoint()
+    retrained = TrainingRun(data, names, budget, tuned=(run.chosen, run.trees))
+    new = f"{state}/forests/{retrained.run_id}"
+    forests.save_pool(spark, retrained.shards, new, names)
+
+    measured = feats.join(held_out, KEY, "left_semi").checkpoint()
+    rows = []
+    for model, path in (("current", current), ("new", new)):
+        scored = _scored(measured, path).join(measured.select(KEY, LABEL), KEY)
+        right = metrics.accuracy(scored).first()
+        rows.append((model, right["customers"], right["accuracy"], metrics.hard_roc_auc(scored).first()["auc"], path))
+    better = None not in (rows[0][3], rows[1][3]) and rows[1][3] > rows[0][3]
+    if better:
+        _put_in_use(spark, state, new)
+    table = spark.createDataFrame([(*r[:4], int((r[0] == "new") == better), r[4]) for r in rows], "model string, customers bigint, accuracy double, roc_auc double, in_use int, path string")
+    table.coalesce(1).write.mode("append").parquet(f"{state}/measures")
+    return table.drop("path")
+
+
 CUTOFFS = (dt.date(2016, 7, 3), dt.date(2016, 10, 31))
 # Days within which a customer has to order again to count as returned.
 RETURN_DAYS = 120

@@ -59,3 +59,14 @@ def test_backtest_predictions_ignore_later_orders(spark, sf_small, tmp_path, mon
     blind = model_jobs.retention_backtest(spark, sf_small, (day,), 5, str(tmp_path), SMALL).collect()
     assert {(r.customer_id, r.probability) for r in blind} == {(r.customer_id, r.probability) for r in rows}
     assert not any(r.returned for r in blind)
+
+
+def test_retrained_model_is_used_only_if_better(spark, sf_small, tmp_path):
+    state = str(tmp_path / "models")
+    run = model_jobs.training_run(spark, sf_small, SMALL)
+    rows = {r.model: r for r in model_jobs.retrain_and_promote(spark, sf_small, state, SMALL).collect()}
+    assert rows["current"].customers == rows["new"].customers == run.test.count()
+    better = rows["new"].roc_auc > rows["current"].roc_auc
+    assert (rows["new"].in_use, rows["current"].in_use) == (int(better), int(not better))
+    paths = {r.model: r.path for r in spark.read.parquet(f"{state}/measures").collect()}
+    assert model_jobs.forests_in_use(spark, state) == paths["new" if better else "current"]
