@@ -94,6 +94,24 @@ def test_lines_of_many_sites_stay_once(spark):
     assert drop_boilerplate(docs.limit(0)).columns == docs.columns
 
 
+def test_removed_lines_equal_a_plain_count_of_sites(spark):
+    rng = random.Random(8)
+    menu = ["", " ", *(f"line {i}" for i in range(30)), "  line 3\t", "LINE 4"]
+    weights = [1.0 / (i + 1) for i in range(len(menu))]
+    rows = [(i, "\n".join(rng.choices(menu, weights, k=rng.randrange(1, 6))), rng.choice([None, "", *(f"s{k}" for k in range(15))]), i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _cut long")
+    sites, first = {}, {}
+    for i, text, site, _ in rows:
+        for line in map(str.strip, text.split("\n")):
+            sites.setdefault(line, set()).add(site)
+            first.setdefault(line, i)
+    common = {line for line, where in sites.items() if line and len(where) >= 10}
+    expected = {i: "\n".join(x for x in text.split("\n") if x.strip() not in common or first[x.strip()] == i) for i, text, _, _ in rows}
+    out = drop_boilerplate(docs.repartition(4), min_sites=10)
+    assert 3 < len(common) < 30 and out.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == expected
+
+
 @pytest.mark.parametrize("sites, removed", [(9, 0), (10, 1), (11, 1), (40, 1)])
 def test_threshold_is_exact_near_it(spark, sites, removed):
     rows = [(i, "one two three four five six", f"site {i % sites}") for i in range(50)]
