@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from regulars.models import forests
+from regulars.models import forests, scoring
 
 SETTING = forests.Setting(max_depth=3, max_features=2, min_samples_leaf=2, bootstrap=True, criterion="gini")
 
@@ -81,3 +81,20 @@ def test_missing_features_are_filled_alike_in_training_and_scoring(spark):
     assert all(r.prediction == r.is_returning_customer for r in scored)
     with pytest.raises(ValueError):
         forests.to_vectors(spark.createDataFrame([("a", [1.0, nan], 0)], "customer_id string, features array<double>, is_returning_customer int"))
+
+
+def test_votes_are_those_of_each_forest_in_any_block_size(table, models, monkeypatch):
+    own = []
+    for m in models:
+        own.append({r.customer_id: (r.rawPrediction[1], int(r.prediction)) for r in m.transform(table).collect()})
+    for rows in (7, scoring.BLOCK_ROWS):
+        monkeypatch.setattr(scoring, "BLOCK_ROWS", rows)
+        pool = forests.PooledForest(models)
+        for r in pool.choices(pool.votes(table)).collect():
+            assert [*zip(r.votes, r.choices)] == [m[r.customer_id] for m in own]
+
+
+def test_scoring_does_not_walk_trees_customer_by_customer(table, models):
+    """Thousands of trees over millions of customers need a plan with one scoring step."""
+    plan = forests.PooledForest(models * 5).transform(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
