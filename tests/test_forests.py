@@ -3,6 +3,7 @@ for the test): the label is 1 exactly when the first feature exceeds 0.5."""
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -94,6 +95,31 @@ def test_votes_are_those_of_each_forest_in_any_block_size(table, models, monkeyp
             assert [*zip(r.votes, r.choices)] == [m[r.customer_id] for m in own]
 
 
+@pytest.mark.parametrize("leaves", [1, 2, 3, 8, 300])
+def test_sets_of_bits_find_every_leaf(leaves):
+    """A test that several nodes share is answered once for all customers."""
+    rng = np.random.default_rng(leaves)
+    left, right, feature, threshold = [-1], [-1], [-1], [0.0]
+    while left.count(-1) < leaves:
+        node = rng.choice([i for i, child in enumerate(left) if child < 0])
+        left[node], right[node], feature[node], threshold[node] = len(left), len(left) + 1, int(rng.integers(3)), float(rng.integers(4))
+        left += [-1, -1]
+        right += [-1, -1]
+        feature += [-1, -1]
+        threshold += [0.0, 0.0]
+    values = rng.integers(0, 5, (3, 128)).astype(float)
+    nodes = scoring.Nodes(np.array([0, len(left)]), *map(np.array, (left, right, feature, threshold)), np.zeros((2, len(left))))
+    passed = scoring._answers(nodes, values, {})
+    assert len(passed) <= 12
+    expected = []
+    for customer in values.T:
+        node = 0
+        while left[node] >= 0:
+            node = left[node] if customer[feature[node]] <= threshold[node] else right[node]
+        expected.append(node)
+    assert scoring._leaves(next(nodes.trees()), passed, 128).tolist() == expected
+
+
 def test_scoring_does_not_walk_trees_customer_by_customer(table, models):
     """Thousands of trees over millions of customers need a plan with one scoring step."""
     plan = forests.PooledForest(models * 5).transform(table)._jdf.queryExecution().executedPlan().toString()
