@@ -5,6 +5,7 @@ the guest account, through the value-count path."""
 import math
 
 from regulars.operators import cleaning, customers
+from regulars.operators.orders import enrich_orders
 from regulars.plans import customer_jobs
 from regulars.sources.tables import read_orders
 from tests.frames import assert_same, scale_dir
@@ -40,3 +41,11 @@ def test_labels_meet_the_orders_of_hot_customers(spark, monkeypatch, duck_small,
 def test_unused_aggregates_are_not_computed(spark, sf_small):
     plan = customer_jobs.order_day_flags(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "median" not in plan and "count(" in plan
+
+
+def test_orders_of_ordinary_customers_are_shuffled_once(spark, sf_small):
+    """Neither dropping repeated rows nor aggregating by customer moves them again."""
+    orders = read_orders(spark, sf_small)
+    ordinary, _ = customers.clean_by_size(orders, customers.hot_customers(orders))
+    plan = customers.direct_aggregates(enrich_orders(ordinary))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
