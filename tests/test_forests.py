@@ -124,3 +124,13 @@ def test_scoring_does_not_walk_trees_customer_by_customer(table, models):
     """Thousands of trees over millions of customers need a plan with one scoring step."""
     plan = forests.PooledForest(models * 5).transform(table)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_first_customers_of_all_groups_at_once(spark):
+    """The same customers as when each group is sorted, and not many more."""
+    rows = spark.range(30_000).select(F.concat(F.lit("c"), "id").alias("customer_id"), F.when(F.col("id") < 50, 0).otherwise(F.col("id") % 3).alias("part"))
+    first = forests.first_rows(rows, ["part"], 100)
+    assert first.count() < 3 * 130
+    for part in range(3):
+        own = F.col("part") == part
+        assert forests.fit_rows(first.where(own), 100).collect() == forests.fit_rows(rows.where(own), 100).collect()
