@@ -22,6 +22,7 @@ def folder(spark, tmp_path_factory):
 
 JOBS = {
     "model_table": lambda spark, folder: model_jobs.model_table(spark, folder)[0],
+    "score_customers": lambda spark, folder: model_jobs.score_customers(spark, folder, "unused", f"{folder}/scores"),
 }
 
 
